@@ -7,7 +7,7 @@ outside the calendar, NULLs or negative counts. These operators
 1. tag every row with the first rule it breaks (``reason``); copies of a
    report are identical, so every copy gets the same verdict and the rules
    can run map-side before any shuffle,
-2. count each report once (``dropDuplicates`` on the id) on each branch:
+2. count each report once (``distinct``; copies are identical) on each branch:
    the quarantine only shuffles the few rejected rows, and the partial
    aggregate collapses copies map-side, so even a report copied millions of
    times costs one row per map task,
@@ -28,8 +28,15 @@ STATE_KEYS = ["date", "vehicle_category", "state"]
 
 
 def distinct_reports(raw: DataFrame, id_col: str = "report_id") -> DataFrame:
-    """One row per report id; copies of a report are identical."""
-    return raw.dropDuplicates([id_col])
+    """One row per report id.
+
+    Copies of a report are identical rows, so a plain ``distinct()`` keeps one
+    per id. It plans as a hash aggregate on all columns, which is cheaper than
+    ``dropDuplicates([id])`` (a sort aggregate keeping ``first()`` of every
+    other column) and, like it, collapses copies map-side before the shuffle.
+    ``id_col`` names the id for readers; the copy audit checks the promise.
+    """
+    return raw.distinct()
 
 
 def _with_calendar(reports: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ class MonthlyCategoryTotals:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in committed_batches(self.table):
             return
-        fresh = self.ledger.fresh(batch, batch_id)
+        fresh = self.ledger.fresh(batch, batch_id).persist()
         flagged = clean.flag_maker_reports(fresh, self.calendar)
         increment = clean.clean_maker_fact(flagged).select(*tables.CLEAN_MAKER_SCHEMA.fieldNames())
         prev = previous_version(self.table, batch_id)
@@ -77,6 +77,7 @@ class MonthlyCategoryTotals:
                        F.max("last_reported_at").alias("last_reported_at")))
         self.ledger.record(fresh, batch_id)
         self.table.commit(totals.coalesce(8), meta={"batch_id": batch_id}, version=batch_id)
+        fresh.unpersist()
 
     def read(self) -> DataFrame:
         if not self.table.exists():
@@ -132,7 +133,7 @@ class WatermarkedTotals:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in committed_batches(self.totals):
             return
-        fresh = self.ledger.fresh(batch, batch_id)
+        fresh = self.ledger.fresh(batch, batch_id).persist()
         flagged = clean.flag_maker_reports(fresh, self.calendar)
         valid = flagged.where(F.col("reason").isNull()).select(
             "report_id", "date", "vehicle_category", EV, "reported_at")
@@ -150,7 +151,8 @@ class WatermarkedTotals:
                       .withColumn("is_late", F.col("_w").isNotNull()
                                   & (F.col("date") < F.add_months(F.col("_w"),
                                                                   -self.close_months)))
-                      .drop("h"))
+                      .drop("h")
+                      .persist())
         late_rows = classified.where("is_late").select(
             "report_id", "date", "vehicle_category", EV, "reported_at",
             F.col("_w").alias("watermark_month"))
@@ -172,6 +174,8 @@ class WatermarkedTotals:
                                version=batch_id)
         self.ledger.record(fresh, batch_id)
         self.totals.commit(totals.coalesce(8), meta={"batch_id": batch_id}, version=batch_id)
+        classified.unpersist()
+        fresh.unpersist()
 
     def read(self) -> DataFrame:
         if not self.totals.exists():
@@ -227,7 +231,7 @@ class StateUploadMerge:
             initial = base.select(*tables.CLEAN_STATE_SCHEMA.fieldNames(),
                                   *[F.lit(None).cast(t).alias(c) for c, t in
                                     zip(_ORDER_COLS, ["timestamp", "string", "int"])])
-            self.table.commit(initial.repartition("date"), meta={"batch_id": -1}, version=0)
+            self.table.commit(initial, meta={"batch_id": -1}, version=0)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -260,8 +264,7 @@ class StateUploadMerge:
             F.when(take, F.col("_new_order.a")).otherwise(F.col("_w_at")).alias("_w_at"),
             F.when(take, F.col("_new_order.f")).otherwise(F.col("_w_file")).alias("_w_file"),
             F.when(take, F.col("_new_order.l")).otherwise(F.col("_w_line")).alias("_w_line"))
-        self.table.commit(merged.repartition("date"), meta={"batch_id": batch_id},
-                          version=version)
+        self.table.commit(merged, meta={"batch_id": batch_id}, version=version)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*tables.CLEAN_STATE_SCHEMA.fieldNames())

@@ -49,13 +49,14 @@ class IdLedger:
                 .select(self.id_col).distinct())
 
     def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Rows of ``batch`` whose id no earlier batch consumed, one per id.
+        """Rows of ``batch`` whose id no earlier batch consumed, one per id
+        (copies of a record are identical rows, so ``distinct`` keeps one).
 
         The months present in a batch are bounded by its time span, so the
         broadcast month list stays small.
         """
         month = F.trunc(F.col(self.time_col), "month")
-        distinct = batch.dropDuplicates([self.id_col]).withColumn("_arrival_month", month)
+        distinct = batch.distinct().withColumn("_arrival_month", month)
         months = distinct.select(F.col("_arrival_month").alias("arrival_month")).distinct()
         seen = self._seen(months, batch_id)
         if seen is not None:
