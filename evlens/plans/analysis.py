@@ -26,14 +26,16 @@ EV = "electric_vehicles_sold"
 def top_makers_by_sales(spark: SparkSession, root: str, category: str = "2-Wheelers",
                         years=(2023, 2024), k: int = 3) -> DataFrame:
     """Makers with the most EV units in a category over fiscal years pooled."""
-    out = ranking.top_sellers(maker_fact(spark, root), "maker", k, [category], years)
+    out = ranking.top_sellers(maker_fact(spark, root, years=years), "maker", k, [category],
+                               years)
     return out.select("vehicle_category", "maker", F.col(EV).cast("long"), "rank")
 
 
 def bottom_makers_by_sales(spark: SparkSession, root: str, category: str = "2-Wheelers",
                            years=(2023, 2024), k: int = 3) -> DataFrame:
     """Makers with the fewest EV units, shown largest first."""
-    out = ranking.bottom_sellers(maker_fact(spark, root), "maker", k, [category], years)
+    out = ranking.bottom_sellers(maker_fact(spark, root, years=years), "maker", k, [category],
+                                  years)
     return out.select("vehicle_category", "maker", F.col(EV).cast("long"), "rank")
 
 
@@ -62,14 +64,15 @@ def category_top_makers_cross_join(spark: SparkSession, root: str,
 def quarterly_top_makers(spark: SparkSession, root: str, category: str = "4-Wheelers",
                          years=(2022, 2023, 2024), n: int = 5) -> DataFrame:
     """Makers in the top n of a fiscal quarter, summed by quarter across years."""
-    return ranking.quarterly_leaders(maker_fact(spark, root), n, [category], years).select(
+    return ranking.quarterly_leaders(maker_fact(spark, root, years=years), n, [category],
+                                     years).select(
         "quarter", "maker", EV, "best_rank", "years")
 
 
 def seasonal_peaks_lows(spark: SparkSession, root: str, years=(2022, 2023, 2024),
                         k: int = 3) -> DataFrame:
     """Calendar months with the most and the fewest EV units."""
-    out = ranking.peak_low_seasons(maker_fact(spark, root), k, years)
+    out = ranking.peak_low_seasons(maker_fact(spark, root, years=years), k, years)
     return out.select("season", "month", F.col(EV).cast("long"), "rank")
 
 
@@ -114,14 +117,15 @@ def maker_activity_span(spark: SparkSession, root: str) -> DataFrame:
 def maker_cagr(spark: SparkSession, root: str, category: str = "4-Wheelers",
                start: int = 2022, end: int = 2024, k: int = 5) -> DataFrame:
     """Makers with the highest CAGR of EV units, as whole percents."""
-    return growth.top_cagr(maker_fact(spark, root), "maker", start, end, k, [category]).select(
+    return growth.top_cagr(maker_fact(spark, root, years=(start, end)), "maker", start, end, k,
+                           [category]).select(
         "maker", "start_sales", "end_sales", "cagr_percent")
 
 
 def state_cagr_fraction(spark: SparkSession, root: str, start: int = 2022, end: int = 2024,
                         k: int = 5) -> DataFrame:
     """States with the highest CAGR of EV units, as a two-place fraction."""
-    return growth.top_cagr(state_fact(spark, root), "state", start, end, k,
+    return growth.top_cagr(state_fact(spark, root, years=(start, end)), "state", start, end, k,
                            fraction=True).select("state", "start_sales", "end_sales",
                                                  "cagr_fraction")
 
@@ -129,7 +133,7 @@ def state_cagr_fraction(spark: SparkSession, root: str, start: int = 2022, end:
 def state_market_cagr(spark: SparkSession, root: str, start: int = 2022,
                       end: int = 2024) -> DataFrame:
     """CAGR of all vehicles sold for every state."""
-    return growth.top_cagr(state_fact(spark, root), "state", start, end, None,
+    return growth.top_cagr(state_fact(spark, root, years=(start, end)), "state", start, end, None,
                            measure="total_vehicles_sold",
                            names=("start_total", "end_total")).select(
         "state", "start_total", "end_total", "cagr_percent")
@@ -138,7 +142,8 @@ def state_market_cagr(spark: SparkSession, root: str, start: int = 2022,
 def maker_projection(spark: SparkSession, root: str, start: int = 2022, end: int = 2024,
                      target: int = 2030) -> DataFrame:
     """Each maker's EV units compounded to a target year, per category."""
-    return growth.projection(maker_fact(spark, root), ["vehicle_category", "maker"],
+    return growth.projection(maker_fact(spark, root, years=(start, end)),
+                             ["vehicle_category", "maker"],
                              start, end, target).select(
         "vehicle_category", "maker", "start_sales", "end_sales", "cagr_percent",
         "projected_sales")
@@ -147,7 +152,8 @@ def maker_projection(spark: SparkSession, root: str, start: int = 2022, end: int
 def state_projection_by_category(spark: SparkSession, root: str, start: int = 2022,
                                  end: int = 2024, target: int = 2030) -> DataFrame:
     """EV units per state and category compounded to a target year."""
-    return growth.projection(state_fact(spark, root), ["vehicle_category", "state"],
+    return growth.projection(state_fact(spark, root, years=(start, end)),
+                             ["vehicle_category", "state"],
                              start, end, target).select(
         "vehicle_category", "state", "start_sales", "end_sales", "cagr_percent",
         "projected_sales")
@@ -157,14 +163,16 @@ def state_sales_projection_frame(spark: SparkSession, root: str, start: int = 20
                                  end: int = 2024, target: int = 2030,
                                  k: int = 10) -> DataFrame:
     """The projection rows for the k states with the highest pooled penetration."""
-    return growth.penetration_projection(state_fact(spark, root), start, end, target, k)
+    return growth.penetration_projection(state_fact(spark, root, years=range(start, end + 1)),
+                                         start, end, target, k)
 
 
 def years_to_target_penetration(spark: SparkSession, root: str, start: int = 2022,
                                 end: int = 2024, target_rate: float = 30.0,
                                 horizon: int = 2050) -> DataFrame:
     """First future fiscal year in which penetration would reach a target."""
-    return growth.years_to_target(state_fact(spark, root), start, end, target_rate, horizon)
+    return growth.years_to_target(state_fact(spark, root, years=(start, end)), start, end,
+                                  target_rate, horizon)
 
 
 # ------------------------------------------------------------ penetration
@@ -172,7 +180,7 @@ def years_to_target_penetration(spark: SparkSession, root: str, start: int = 202
 def top_states_by_penetration(spark: SparkSession, root: str, year: int = 2024,
                               categories=("2-Wheelers", "4-Wheelers"), k: int = 5) -> DataFrame:
     """States with the highest penetration in one fiscal year, per category."""
-    return penetration.top_penetration(state_fact(spark, root), year, categories, k)
+    return penetration.top_penetration(state_fact(spark, root, years=[year]), year, categories, k)
 
 
 def penetration_leaders_by_year(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -183,7 +191,8 @@ def penetration_leaders_by_year(spark: SparkSession, root: str, k: int = 5) -> D
 def penetration_decline(spark: SparkSession, root: str, category: str = "4-Wheelers",
                         start: int = 2022, end: int = 2024) -> DataFrame:
     """States whose penetration fell between two fiscal years."""
-    return penetration.penetration_decline(state_fact(spark, root), category, start, end)
+    return penetration.penetration_decline(state_fact(spark, root, years=(start, end)), category,
+                                           start, end)
 
 
 def _leading_states(df: DataFrame, year: int, n: int) -> DataFrame:
@@ -196,7 +205,7 @@ def _leading_states(df: DataFrame, year: int, n: int) -> DataFrame:
 def compare_state_sales(spark: SparkSession, root: str, year: int = 2024,
                         names: list[str] | None = None) -> DataFrame:
     """EV units of named states in one fiscal year (default: the two largest)."""
-    fact = state_fact(spark, root)
+    fact = state_fact(spark, root, years=[year])
     if names is not None:
         return penetration.compare_sales(fact, names, year)
     chosen = F.broadcast(_leading_states(fact, year, 2))
@@ -207,7 +216,7 @@ def compare_state_sales(spark: SparkSession, root: str, year: int = 2024,
 def compare_state_penetration(spark: SparkSession, root: str, year: int = 2024,
                               names: list[str] | None = None) -> DataFrame:
     """Penetration of named states in one fiscal year (default: the two largest)."""
-    fact = state_fact(spark, root)
+    fact = state_fact(spark, root, years=[year])
     if names is not None:
         return penetration.compare_penetration(fact, names, year)
     chosen = F.broadcast(_leading_states(fact, year, 2))
@@ -251,7 +260,8 @@ def state_category_mix(spark: SparkSession, root: str) -> DataFrame:
 def state_scorecard(spark: SparkSession, root: str, start: int = 2022,
                     end: int = 2024) -> DataFrame:
     """One summary row per state over a fiscal-year range."""
-    return reports.state_scorecard(state_fact(spark, root), tables.prices(spark, root),
+    return reports.state_scorecard(state_fact(spark, root, years=range(start, end + 1)),
+                                   tables.prices(spark, root),
                                    start, end)
 
 
@@ -276,7 +286,8 @@ def state_data_quality_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, root: str, years=(2022, 2023, 2024)) -> DataFrame:
     """Estimated EV revenue per fiscal year and category."""
-    return revenue.category_revenue(state_fact(spark, root), tables.prices(spark, root), years)
+    return revenue.category_revenue(state_fact(spark, root, years=years), tables.prices(spark, root),
+                                    years)
 
 
 def revenue_growth(spark: SparkSession, root: str, bases=(2022, 2023),

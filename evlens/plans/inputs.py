@@ -8,20 +8,53 @@ own against a folder of raw tables.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evlens.operators.clean import (clean_maker_fact, clean_state_fact,
                                     flag_maker_reports, flag_state_reports)
 from evlens.sources import tables
 
 
-def maker_fact(spark: SparkSession, root: str, with_calendar: bool = True) -> DataFrame:
-    """The clean maker fact; with fiscal year and quarter when ``with_calendar``."""
-    flagged = flag_maker_reports(tables.maker_reports(spark, root), tables.calendar(spark, root))
-    return clean_maker_fact(flagged, with_calendar)
+def fiscal_window(calendar: DataFrame, years: Iterable[int]) -> tuple | None:
+    """First and last calendar month of the given fiscal years (a tiny lookup).
+
+    Returned as literals so the range can be pushed into the fact scan, where
+    Parquet statistics, or month partitions of a stored fact, skip every
+    month outside it; a join to the calendar could not be pushed down.
+    """
+    ys = [int(y) for y in years]
+    row = (calendar.where(F.col("fiscal_year").isin(ys))
+           .agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first())
+    return None if row is None or row["lo"] is None else (row["lo"], row["hi"])
+
+
+def _scoped(raw: DataFrame, calendar: DataFrame, years) -> DataFrame:
+    if years is None:
+        return raw
+    window = fiscal_window(calendar, years)
+    if window is None:
+        return raw.where(F.lit(False))
+    return raw.where(F.col("date").between(F.lit(window[0]), F.lit(window[1])))
+
+
+def maker_fact(spark: SparkSession, root: str, with_calendar: bool = True,
+               years: Iterable[int] | None = None) -> DataFrame:
+    """The clean maker fact; with fiscal year and quarter when ``with_calendar``.
+
+    ``years`` limits the scan to the months of those fiscal years; callers
+    still filter on ``fiscal_year`` themselves.
+    """
+    cal = tables.calendar(spark, root)
+    raw = _scoped(tables.maker_reports(spark, root), cal, years)
+    return clean_maker_fact(flag_maker_reports(raw, cal), with_calendar)
 
 
-def state_fact(spark: SparkSession, root: str, with_calendar: bool = True) -> DataFrame:
+def state_fact(spark: SparkSession, root: str, with_calendar: bool = True,
+               years: Iterable[int] | None = None) -> DataFrame:
     """The clean state fact; with fiscal year and quarter when ``with_calendar``."""
-    flagged = flag_state_reports(tables.state_reports(spark, root), tables.calendar(spark, root))
-    return clean_state_fact(flagged, with_calendar)
+    cal = tables.calendar(spark, root)
+    raw = _scoped(tables.state_reports(spark, root), cal, years)
+    return clean_state_fact(flag_state_reports(raw, cal), with_calendar)

@@ -20,7 +20,6 @@ from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_SCHEMA = T.StructType([
@@ -39,6 +38,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by or []
+        self._commits: list[dict] | None = None
 
     @property
     def log_path(self) -> str:
@@ -47,13 +47,20 @@ class VersionedTable:
     def version_path(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
 
-    def commits(self) -> list[dict]:
-        """All commit records, oldest first (the log is one small row per commit)."""
+    def commits(self, refresh: bool = False) -> list[dict]:
+        """All commit records, oldest first (the log is one small row per commit).
+
+        The log is read once per object and then kept up to date by
+        :meth:`commit`; a table has one writer at a time, so the cached list
+        only needs ``refresh=True`` to see another process's commits.
+        """
+        if self._commits is not None and not refresh:
+            return list(self._commits)
         try:
             rows = (self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
                     .orderBy("version").collect())
         except AnalysisException:
-            return []
+            rows = []
         out, seen = [], set()
         for r in rows:
             if r.version in seen:
@@ -61,7 +68,8 @@ class VersionedTable:
             seen.add(r.version)
             out.append({"version": r.version, "committed_at": r.committed_at,
                         "meta": json.loads(r.meta) if r.meta else {}})
-        return out
+        self._commits = out
+        return list(out)
 
     def latest(self) -> dict | None:
         c = self.commits()
@@ -100,6 +108,9 @@ class VersionedTable:
         record = self.spark.createDataFrame(
             [(int(version), stamp, json.dumps(meta or {}, sort_keys=True))], _LOG_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.log_path)
+        known = [c for c in self.commits() if c["version"] != version]
+        known.append({"version": int(version), "committed_at": stamp, "meta": meta or {}})
+        self._commits = sorted(known, key=lambda c: c["version"])
         return version
 
 
@@ -113,7 +124,3 @@ def save_result(df: DataFrame, root: str, partition_by: list[str] | None = None,
     table = VersionedTable(df.sparkSession, root, schema=df.schema, partition_by=partition_by)
     version = table.commit(df, meta=meta)
     return table.read(version).select(*df.columns)
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)
