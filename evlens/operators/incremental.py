@@ -13,7 +13,9 @@ last commit without loss or double counting.
 The table's content is the sum of its committed increments by key, which is
 exactly the full load over all reports seen so far: sums and report counts
 add, and the latest arrival time is a max. Reports whose id was loaded by an
-earlier run are dropped with an anti join against the stored ids.
+earlier run are dropped with an anti join against the stored ids; those are
+partitioned by arrival month, and a run only reads the months from its
+high-water mark on, so the check does not grow with the history.
 """
 
 from __future__ import annotations
@@ -40,8 +42,9 @@ class IncrementalMakerTable:
         self.root = root.rstrip("/")
         self.log = VersionedTable(spark, f"{self.root}/increments", schema=CLEAN_MAKER_SCHEMA)
 
-    def _ids_path(self, run: int) -> str:
-        return f"{self.root}/loaded_ids/run={run:012d}"
+    @property
+    def _ids_root(self) -> str:
+        return f"{self.root}/loaded_ids"
 
     def high_water_mark(self):
         last = self.log.latest()
@@ -50,12 +53,20 @@ class IncrementalMakerTable:
     def runs(self) -> list[int]:
         return [c["version"] for c in self.log.commits()]
 
-    def loaded_ids(self) -> DataFrame | None:
+    def loaded_ids(self, since=None) -> DataFrame | None:
+        """Ids loaded by committed runs, optionally only those that arrived in
+        or after the month of ``since`` (the stored ids are partitioned by
+        arrival month, so older months are never read)."""
         runs = self.runs()
         if not runs:
             return None
-        return self.spark.read.schema("report_id bigint").parquet(
-            *[self._ids_path(r) for r in runs])
+        ids = (self.spark.read.schema("report_id bigint, run long, arrival_month date")
+               .parquet(self._ids_root)
+               .where(F.col("run").isin(runs)))
+        if since is not None:
+            ids = ids.where(F.col("arrival_month")
+                            >= F.trunc(F.lit(since).cast("timestamp"), "month"))
+        return ids.select("report_id")
 
     def load(self, raw: DataFrame, calendar: DataFrame, upper: str | None = None) -> int | None:
         """Load reports with ``high_water_mark < reported_at <= upper``.
@@ -68,7 +79,7 @@ class IncrementalMakerTable:
             batch = batch.where(F.col("reported_at") > F.lit(hwm).cast("timestamp"))
         if upper is not None:
             batch = batch.where(F.col("reported_at") <= F.lit(upper).cast("timestamp"))
-        seen = self.loaded_ids()
+        seen = self.loaded_ids(since=hwm)
         if seen is not None:
             batch = batch.join(seen, "report_id", "left_anti")
         stamp = F.date_format(F.max("reported_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
@@ -78,7 +89,11 @@ class IncrementalMakerTable:
         last = self.log.latest()
         run = 0 if last is None else last["version"] + 1
         flagged = flag_maker_reports(batch, calendar)
-        batch.select("report_id").distinct().write.mode("overwrite").parquet(self._ids_path(run))
+        (batch.select("report_id", F.lit(run).cast("long").alias("run"),
+                      F.trunc("reported_at", "month").alias("arrival_month"))
+         .distinct().repartition("arrival_month")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run", "arrival_month").parquet(self._ids_root))
         increment = clean_maker_fact(flagged).select(*CLEAN_MAKER_SCHEMA.fieldNames())
         mark = newest if upper is None else max(newest, _stamp(upper))
         self.log.commit(increment, meta={"high_water_mark": mark}, version=run)
