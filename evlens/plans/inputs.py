@@ -1,9 +1,12 @@
-"""Inputs shared by the jobs: the clean facts derived from the raw tables.
+"""Inputs shared by the jobs: the clean facts.
 
-Analyses read the *clean* facts. A production deployment runs the load jobs
-once and points analyses at the written tables; these helpers derive the
-same frames lazily from the raw tables, so each job is also runnable on its
-own against a folder of raw tables.
+Analyses read the *clean* facts. By default these helpers derive them lazily
+from the raw reports, so every job runs on its own against a folder of raw
+tables. On a large installation the load jobs (``load_maker_reports``,
+``load_state_reports`` or the incremental load) write the clean facts once,
+partitioned by month; setting ``spark.evlens.cleanFacts=stored`` then makes
+every analysis read those tables instead, and the fiscal-year window of a
+job prunes whole month partitions rather than rescanning raw reports.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from evlens.operators.clean import (clean_maker_fact, clean_state_fact,
                                     flag_maker_reports, flag_state_reports)
+from evlens.plans.warehouse import table
 from evlens.sources import tables
 
 
@@ -40,6 +44,27 @@ def _scoped(raw: DataFrame, calendar: DataFrame, years) -> DataFrame:
     return raw.where(F.col("date").between(F.lit(window[0]), F.lit(window[1])))
 
 
+STORED_SETTING = "spark.evlens.cleanFacts"
+
+
+def _stored(spark: SparkSession, root: str, name: str, schema) -> DataFrame | None:
+    """The committed clean table ``name`` when the session asks for stored facts."""
+    if (spark.conf.get(STORED_SETTING, "derived") or "derived").lower() != "stored":
+        return None
+    stored = table(spark, root, name, schema, ["date"])
+    if not stored.exists():
+        raise FileNotFoundError(
+            f"{STORED_SETTING}=stored but no committed {name} table for {root}; "
+            "run the load job first")
+    return stored.read().select(*schema.fieldNames())
+
+
+def _finish(fact: DataFrame, cal: DataFrame, with_calendar: bool) -> DataFrame:
+    if not with_calendar:
+        return fact
+    return fact.join(cal.select("date", "fiscal_year", "quarter"), "date")
+
+
 def maker_fact(spark: SparkSession, root: str, with_calendar: bool = True,
                years: Iterable[int] | None = None) -> DataFrame:
     """The clean maker fact; with fiscal year and quarter when ``with_calendar``.
@@ -48,6 +73,9 @@ def maker_fact(spark: SparkSession, root: str, with_calendar: bool = True,
     still filter on ``fiscal_year`` themselves.
     """
     cal = tables.calendar(spark, root)
+    stored = _stored(spark, root, "clean_maker_fact", tables.CLEAN_MAKER_SCHEMA)
+    if stored is not None:
+        return _finish(_scoped(stored, cal, years), cal, with_calendar)
     raw = _scoped(tables.maker_reports(spark, root), cal, years)
     return clean_maker_fact(flag_maker_reports(raw, cal), with_calendar)
 
@@ -56,5 +84,8 @@ def state_fact(spark: SparkSession, root: str, with_calendar: bool = True,
                years: Iterable[int] | None = None) -> DataFrame:
     """The clean state fact; with fiscal year and quarter when ``with_calendar``."""
     cal = tables.calendar(spark, root)
+    stored = _stored(spark, root, "clean_state_fact", tables.CLEAN_STATE_SCHEMA)
+    if stored is not None:
+        return _finish(_scoped(stored, cal, years), cal, with_calendar)
     raw = _scoped(tables.state_reports(spark, root), cal, years)
     return clean_state_fact(flag_state_reports(raw, cal), with_calendar)

@@ -7,36 +7,27 @@ input folder, through the versioned store (atomic replace, commit log).
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evlens.functions.metrics import scaled_label
 from evlens.operators import clean, quality, sketches, uploads
 from evlens.operators.incremental import IncrementalMakerTable
 from evlens.plans.analysis import state_sales_projection_frame
 from evlens.plans.inputs import maker_fact, state_fact
+from evlens.plans.warehouse import table, warehouse
 from evlens.session import job_folder
 from evlens.sources import tables
 from evlens.sources.calendar import calendar_differences, fiscal_calendar
 from evlens.sources.catalog import replace_named_table
 from evlens.sources.csv_io import read_sales_csv, write_sales_csv
-from evlens.sources.store import VersionedTable
-from evlens.functions.metrics import scaled_label
 
 MAKER_COLUMNS = tables.CLEAN_MAKER_SCHEMA.fieldNames()
 STATE_COLUMNS = tables.CLEAN_STATE_SCHEMA.fieldNames()
 
 
-def warehouse(spark: SparkSession, root: str) -> str:
-    """The folder holding the tables written for one input folder."""
-    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return job_folder(spark, f"warehouse/{digest}", fresh=False)
-
-
 def _table(spark: SparkSession, root: str, name: str, schema=None, partition_by=None):
-    return VersionedTable(spark, f"{warehouse(spark, root)}/{name}", schema=schema,
-                          partition_by=partition_by)
+    return table(spark, root, name, schema, partition_by)
 
 
 # ------------------------------------------------------------------ loads
