@@ -186,3 +186,14 @@ def test_unmatched_categories_not_in_semantics(spark):
                 "vehicle_category") == [("Bus",)]
     with_null = right.unionByName(spark.createDataFrame([(None,)], "vehicle_category string"))
     assert quality.unmatched_values(spark, left, with_null, "vehicle_category").count() == 0
+
+
+def test_category_trend_grains(spark, root):
+    fact = maker_fact(spark, root)
+    yearly = reports.category_trend(fact.where("vehicle_category = '4-Wheelers'"), "year")
+    assert rows(yearly, "fiscal_year", "electric_vehicles_sold") == [
+        (2022, 240), (2023, 150), (2024, 815)]
+    quarterly = reports.category_trend(fact, "quarter")
+    assert quarterly.where("quarter = 'Q4'").count() == 1
+    with pytest.raises(ValueError):
+        reports.category_trend(fact, "week")
