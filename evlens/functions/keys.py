@@ -21,12 +21,7 @@ def python_name_key(name: str) -> str:
     return " ".join(name.split()).upper()
 
 
-def equals_ignoring_case(c: Column | str, value: str) -> Column:
-    """Case-insensitive equality for filters; grouping keeps stored spelling."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.lower(col) == F.lit(value.lower())
-
-
 def in_ignoring_case(c: Column | str, values: list[str]) -> Column:
+    """Case-insensitive membership for filters; grouping keeps stored spelling."""
     col = F.col(c) if isinstance(c, str) else c
     return F.lower(col).isin([v.lower() for v in values])

@@ -109,8 +109,3 @@ def scaled_label(amount: Column | str, divisor: int, suffix: str) -> Column:
     units = rounded_ratio_units(amount, F.lit(divisor), places=1, factor=1)
     text = (units.cast("decimal(38,0)") / F.lit(10)).cast("decimal(38,1)").cast("string")
     return F.concat(text, F.lit(suffix))
-
-
-def safe_sum(c: Column | str) -> Column:
-    """Sum of a long column that stays exact for very large totals."""
-    return F.sum(_col(c)).cast("long")

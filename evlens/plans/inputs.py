@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evlens.operators.clean import (clean_maker_fact, clean_state_fact,
+from evlens.operators.clean import (attach_calendar, clean_maker_fact, clean_state_fact,
                                     flag_maker_reports, flag_state_reports)
 from evlens.plans.warehouse import table
 from evlens.sources import tables
@@ -60,9 +60,7 @@ def _stored(spark: SparkSession, root: str, name: str, schema) -> DataFrame | No
 
 
 def _finish(fact: DataFrame, cal: DataFrame, with_calendar: bool) -> DataFrame:
-    if not with_calendar:
-        return fact
-    return fact.join(cal.select("date", "fiscal_year", "quarter"), "date")
+    return attach_calendar(fact, cal) if with_calendar else fact
 
 
 def maker_fact(spark: SparkSession, root: str, with_calendar: bool = True,

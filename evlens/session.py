@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,19 +66,3 @@ def job_folder(spark: SparkSession, name: str, fresh: bool = True) -> str:
     if fresh:
         base = f"{base}/run-{uuid.uuid4().hex[:12]}"
     return base
-
-
-def is_local_path(path: str) -> bool:
-    """True for plain paths and file: URIs (used only to create folders)."""
-    return path.startswith("file:") or "://" not in path and not path.startswith(
-        ("hdfs:", "s3a:", "abfs:", "gs:"))
-
-
-def local_os_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder; remote stores create prefixes on write."""
-    if is_local_path(path):
-        os.makedirs(local_os_path(path), exist_ok=True)

@@ -197,3 +197,14 @@ def test_category_trend_grains(spark, root):
     assert quarterly.where("quarter = 'Q4'").count() == 1
     with pytest.raises(ValueError):
         reports.category_trend(fact, "week")
+
+
+def test_named_projection_is_replaced_not_duplicated(spark, root):
+    first = loads.save_and_reload_projection(spark, root, name="projection_small")
+    again = loads.save_and_reload_projection(spark, root, name="projection_small")
+    assert again.count() == first.count() == 4
+    assert spark.table("projection_small").count() == 4
+    report = {r.state: (r.current_sales_k, r.projected_sales_m)
+              for r in loads.projection_report(spark, root).collect()}
+    assert report["NORTH"] == ("0.6 K", "0.0 M")
+    assert report["WEST"] == ("0.0 K", None)
