@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from evlens.functions.keys import in_ignoring_case
 from evlens.functions.metrics import month_name
+from evlens.session import checkpoint_root
 
 EV = "electric_vehicles_sold"
 
@@ -161,13 +162,64 @@ def peak_low_seasons(df: DataFrame, k: int = 3, years=None, measure: str = EV) -
     return peak.select(*cols).unionByName(low.select(*cols))
 
 
+def dense_rank_desc(df: DataFrame, group: list[str], value: str, out: str = "rank",
+                    buckets: int = 32, window_limit: int = 2_000_000) -> DataFrame:
+    """Dense rank of ``value`` (largest first, NULLs last) within ``group``.
+
+    Equal to ``dense_rank().over(partitionBy(group).orderBy(desc(value)))``,
+    but no group has to fit in one task. Each group's distinct values are cut
+    into ``buckets`` ordered ranges at approximate quantiles; every range is
+    ranked on its own (a window per group and range), and a value's rank is
+    its rank inside the range plus the number of distinct values in the
+    higher ranges, taken from a table of one row per group and range. Ranges
+    only split the work, so approximate bounds never change the result.
+    Group columns must not be NULL.
+
+    The input is read by several branches (bounds, ranges, final join), so it
+    is first checkpointed into the session's shared checkpoint folder: the
+    branches then read the stored rows instead of each recomputing the
+    upstream aggregation, and the lineage of a long job stays short.
+
+    The largest group is measured on the checkpointed rows (one small
+    aggregation). When every group has at most ``window_limit`` rows, one task
+    per group is cheap and a plain window is used; beyond that the ranges
+    spread each group over many tasks.
+    """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
+    col = F.col(value)
+    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= window_limit:
+        w = Window.partitionBy(*group).orderBy(col.desc_nulls_last())
+        return df.withColumn(out, F.dense_rank().over(w).cast("int"))
+    values = df.select(*group, value).distinct()
+    if buckets >= 2:
+        probs = [i / buckets for i in range(1, buckets)]
+        bounds = values.groupBy(*group).agg(
+            F.percentile_approx(value, probs, 100 * buckets).alias("_b"))
+        bucket = F.when(col.isNull(), F.lit(buckets)).otherwise(
+            F.size(F.filter(F.col("_b"), lambda b: b > col)))
+        binned = values.join(bounds, group).withColumn("_bk", bucket).drop("_b")
+    else:
+        binned = values.withColumn("_bk", F.when(col.isNull(), F.lit(1)).otherwise(F.lit(0)))
+    local = binned.withColumn(
+        "_local", F.row_number().over(
+            Window.partitionBy(*group, "_bk").orderBy(col.desc_nulls_last())))
+    sizes = binned.groupBy(*group, "_bk").agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*group).orderBy("_bk")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    ranked = (local.join(offsets, [*group, "_bk"])
+              .select(*group, value, (F.col("_off") + F.col("_local")).cast("int").alias(out)))
+    left, right = df.alias("_l"), ranked.alias("_r")
+    keys = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in [*group, value]]
+    return left.join(right, keys, "left").select("_l.*", F.col(f"_r.{out}"))
+
+
 def yearly_dense_rank(df: DataFrame, by: str = "maker", measure: str = EV) -> DataFrame:
     """Per fiscal year and category: the entity's sum, dense rank and last year's rank."""
     yearly = (df.groupBy("fiscal_year", "vehicle_category", by)
               .agg(F.sum(measure).alias(measure)))
-    ranked = yearly.withColumn(
-        "rank", F.dense_rank().over(
-            Window.partitionBy("fiscal_year", "vehicle_category")
-            .orderBy(F.col(measure).desc())).cast("int"))
+    ranked = dense_rank_desc(yearly, ["fiscal_year", "vehicle_category"], measure)
     prev = Window.partitionBy("vehicle_category", by).orderBy("fiscal_year").rangeBetween(-1, -1)
     return ranked.withColumn("previous_rank", F.first("rank").over(prev).cast("int"))

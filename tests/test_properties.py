@@ -89,3 +89,25 @@ def test_copies_do_not_change_the_fact(spark):
 def test_maker_schema_round_trip(spark):
     df = spark.createDataFrame([], MAKER_REPORT_SCHEMA)
     assert df.schema == MAKER_REPORT_SCHEMA
+
+
+group_values = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]),
+                                  st.one_of(st.none(), st.integers(-5, 40))),
+                        min_size=1, max_size=60)
+
+
+@SETTINGS
+@given(rows=group_values, buckets=st.sampled_from([1, 2, 3, 8]))
+def test_bucketed_dense_rank_equals_window_dense_rank(spark, rows, buckets):
+    from pyspark.sql import Window
+
+    from evlens.operators.ranking import dense_rank_desc
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)],
+                               "id long, g string, v long")
+    want = df.withColumn("rank", F.dense_rank().over(
+        Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())).cast("int"))
+    expected = _bag(want.select("id", "g", "v", "rank"))
+    spread = dense_rank_desc(df, ["g"], "v", buckets=buckets, window_limit=0)
+    assert _bag(spread.select("id", "g", "v", "rank")) == expected
+    plain = dense_rank_desc(df, ["g"], "v")
+    assert _bag(plain.select("id", "g", "v", "rank")) == expected
