@@ -14,7 +14,7 @@ The table's content is the sum of its committed increments by key, which is
 exactly the full load over all reports seen so far: sums and report counts
 add, and the latest arrival time is a max. Reports whose id was loaded by an
 earlier run are dropped with an anti join against the stored ids; those are
-partitioned by arrival month, and a run only reads the months from its
+partitioned by arrival year, and a run only reads the years from its
 high-water mark on, so the check does not grow with the history.
 """
 
@@ -55,17 +55,16 @@ class IncrementalMakerTable:
 
     def loaded_ids(self, since=None) -> DataFrame | None:
         """Ids loaded by committed runs, optionally only those that arrived in
-        or after the month of ``since`` (the stored ids are partitioned by
-        arrival month, so older months are never read)."""
+        or after the year of ``since`` (the stored ids are partitioned by
+        arrival year, so older years are never read)."""
         runs = self.runs()
         if not runs:
             return None
-        ids = (self.spark.read.schema("report_id bigint, run long, arrival_month date")
+        ids = (self.spark.read.schema("report_id bigint, run long, arrival_year int")
                .parquet(self._ids_root)
                .where(F.col("run").isin(runs)))
         if since is not None:
-            ids = ids.where(F.col("arrival_month")
-                            >= F.trunc(F.lit(since).cast("timestamp"), "month"))
+            ids = ids.where(F.col("arrival_year") >= F.year(F.lit(since).cast("timestamp")))
         return ids.select("report_id")
 
     def load(self, raw: DataFrame, calendar: DataFrame, upper: str | None = None) -> int | None:
@@ -82,21 +81,26 @@ class IncrementalMakerTable:
         seen = self.loaded_ids(since=hwm)
         if seen is not None:
             batch = batch.join(seen, "report_id", "left_anti")
+        # The slice is read three times below (newest arrival, ids, sums);
+        # caching it makes that one scan of the raw reports per run.
+        batch = batch.persist()
         stamp = F.date_format(F.max("reported_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
         newest = batch.agg(stamp.alias("m")).first()["m"]
         if newest is None:
+            batch.unpersist()
             return None
         last = self.log.latest()
         run = 0 if last is None else last["version"] + 1
         flagged = flag_maker_reports(batch, calendar)
         (batch.select("report_id", F.lit(run).cast("long").alias("run"),
-                      F.trunc("reported_at", "month").alias("arrival_month"))
-         .distinct().repartition("arrival_month")
+                      F.year("reported_at").alias("arrival_year"))
+         .distinct().repartition("arrival_year")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run", "arrival_month").parquet(self._ids_root))
+         .partitionBy("run", "arrival_year").parquet(self._ids_root))
         increment = clean_maker_fact(flagged).select(*CLEAN_MAKER_SCHEMA.fieldNames())
         mark = newest if upper is None else max(newest, _stamp(upper))
         self.log.commit(increment, meta={"high_water_mark": mark}, version=run)
+        batch.unpersist()
         return run
 
     def read(self) -> DataFrame:

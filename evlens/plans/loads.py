@@ -54,7 +54,7 @@ def load_state_reports(spark: SparkSession, root: str) -> DataFrame:
     return store.read(version).select(*STATE_COLUMNS)
 
 
-def incremental_maker_load(spark: SparkSession, root: str, slices: int = 4,
+def incremental_maker_load(spark: SparkSession, root: str, slices: int = 2,
                            store_root: str | None = None) -> DataFrame:
     """Catch up the clean maker fact from arrival times in bounded slices.
 
