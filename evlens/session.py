@@ -32,26 +32,32 @@ def build_session(master: str | None = None, app_name: str = "evlens",
     return builder.getOrCreate()
 
 
+SCRATCH_SETTING = "spark.evlens.scratchDir"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write their tables, stream checkpoints and lineage cuts below it. When
-    the setting is absent, a local session (tests, a laptop) gets a fresh
-    private folder; a cluster session must be configured instead, because a
-    machine-local folder is not visible to executors on other hosts.
+    Jobs write their tables, stream checkpoints and lineage cuts below it.
+    Without that setting, ``spark.evlens.scratchDir`` or a checkpoint folder
+    set on the context is used. A local session (tests, a laptop) with none of
+    them gets a fresh private folder; a cluster session must be configured
+    instead, because a machine-local folder is not visible to executors on
+    other hosts.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get(SCRATCH_SETTING, None)
+            or sc.getCheckpointDir())
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(HDFS, object store) that every executor can reach")
         root = tempfile.mkdtemp(prefix="evlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set(SCRATCH_SETTING, root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from evlens.session import SCRATCH_SETTING
 from evlens.sources.tables import SCHEMAS
 
 
@@ -23,7 +24,7 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="evlens-tests-"))
+        session.conf.set(SCRATCH_SETTING, tempfile.mkdtemp(prefix="evlens-tests-"))
     yield session
 
 
