@@ -110,14 +110,14 @@ def category_leaders_calendar_pairing(fact: DataFrame, calendar: DataFrame,
     Pairing every fact row with every calendar row whose ``fiscal_year`` is
     non-zero multiplies each sum by the number of such calendar rows. Rather
     than materialise those pairs, the sums are taken first and multiplied by
-    that count (a one-row aggregate), which gives the same numbers and ranks.
+    that count, a scalar subquery Spark evaluates once, which gives the same
+    numbers and ranks without any join.
     """
-    pairs = calendar.where(F.col("fiscal_year") != 0).agg(F.count(F.lit(1)).alias("_pairs"))
+    pairs = calendar.where(F.col("fiscal_year") != 0).agg(F.count(F.lit(1))).scalar()
     totals = (fact.where(in_ignoring_case("vehicle_category", list(categories)))
               .groupBy("vehicle_category", by)
               .agg(F.sum(measure).alias("_sum")))
-    scaled = (totals.crossJoin(F.broadcast(pairs))
-              .withColumn(measure, (F.col("_sum") * F.col("_pairs")).cast("long")))
+    scaled = totals.withColumn(measure, (F.col("_sum") * pairs).cast("long"))
     return top_per_group(scaled, ["vehicle_category"], by, k, measure).select(
         "vehicle_category", by, measure, "rank")
 

@@ -118,7 +118,8 @@ class WatermarkedTotals:
     that is tiny: for every sales month, the earliest arrival of a valid
     report for it (at most one row per calendar month). ``W`` is then the
     largest month whose earliest arrival precedes ``r``, found with a
-    higher-order filter over that bounded array, JVM-side, per row.
+    higher-order filter over that bounded array, JVM-side, per row. The
+    array reaches the rows as a scalar subquery, computed once per batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, calendar: DataFrame, close_months: int = 3):
@@ -142,11 +143,11 @@ class WatermarkedTotals:
         if prev is not None:
             seen_now = (self.first_seen.read(prev).unionByName(seen_now)
                         .groupBy("date").agg(F.min("first_arrival").alias("first_arrival")))
-        history = seen_now.agg(F.collect_list(F.struct("first_arrival", "date")).alias("h"))
+        history = seen_now.agg(F.collect_list(F.struct("first_arrival", "date"))).scalar()
         arrival = F.col("reported_at")
         earlier = F.filter(F.col("h"), lambda x: x["first_arrival"] < arrival)
         mark = F.array_max(F.transform(earlier, lambda x: x["date"]))
-        classified = (valid.crossJoin(F.broadcast(history))
+        classified = (valid.withColumn("h", history)
                       .withColumn("_w", mark)
                       .withColumn("is_late", F.col("_w").isNotNull()
                                   & (F.col("date") < F.add_months(F.col("_w"),
