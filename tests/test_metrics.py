@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from evlens.functions.keys import name_key, python_name_key
+from evlens.functions.keys import name_key, python_name_key, spread
 from evlens.functions.metrics import (compound, growth_rate, percent_change, rounded_ratio,
                                       scaled_label, whole_percent)
 
@@ -62,3 +62,21 @@ def test_name_key_normalises_case_and_space(spark):
     keys = {r[0] for r in df.select(name_key("m")).collect()}
     assert keys == {"AMPÈRE MOTORS"}
     assert python_name_key(" others ") == "OTHERS"
+
+
+def test_spread_is_stable_bounded_and_splits_a_hot_value(spark):
+    # One month holds every id: the salt must still spread it over many buckets.
+    ids = spark.range(10_000).withColumn("month", F.lit("2024-01-01"))
+    salted = ids.withColumn("b", spread("id", 16))
+    buckets = {r.b for r in salted.select("b").distinct().collect()}
+    assert buckets == set(range(16))
+    again = ids.withColumn("b2", spread("id", 16)).join(salted, ["id", "month"])
+    assert again.where("b != b2").count() == 0
+    # Adaptive execution merges small partitions; turn that off to see the split.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = (ids.repartition("month", spread("id", 16))
+                 .rdd.glom().map(len).filter(lambda n: n > 0).count())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert parts > 1
