@@ -10,7 +10,7 @@ and it needs one shuffle instead of a self-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evlens.functions.keys import python_name_key
@@ -108,23 +108,45 @@ def trend_fit(df: DataFrame, min_years: int = 3) -> DataFrame:
     """Least-squares line of yearly penetration against fiscal year.
 
     Per category and state, y is the unrounded percentage of each fiscal year
-    (years with a zero total are skipped). Spark's ``regr_*`` aggregates fit
-    the line in one partial/final aggregation. ``r2`` is NULL when every y is
-    equal (no variation to explain).
+    (years with a zero total are skipped). A group has at most one point per
+    fiscal year of the calendar, so its points are gathered into a small
+    array, sorted, and fitted with centred two-pass sums by array functions
+    (JVM-side). Summing in a fixed order makes the doubles the same on every
+    run, which streaming ``regr_*`` aggregates, merged in task order, are
+    not. ``r2`` is NULL when every y is equal (no variation to explain).
     """
     yearly = (df.groupBy("vehicle_category", "state", "fiscal_year")
               .agg(F.sum(EV).alias("ev"), F.sum(TOTAL).alias("tot"))
               .where(F.col("tot") != 0)
               .select("vehicle_category", "state",
-                      F.col("fiscal_year").cast("double").alias("x"),
-                      (F.lit(100.0) * F.col("ev").cast("double")
-                       / F.col("tot").cast("double")).alias("y")))
-    fit = yearly.groupBy("vehicle_category", "state").agg(
-        F.count(F.lit(1)).cast("int").alias("years"),
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
-        F.regr_r2("y", "x").alias("_r2"),
-        F.min("y").alias("_ymin"), F.max("y").alias("_ymax"))
-    return (fit.where(F.col("years") >= int(min_years))
-            .withColumn("r2", F.when(F.col("_ymin") != F.col("_ymax"), F.col("_r2")))
-            .select("vehicle_category", "state", "years", "slope", "intercept", "r2"))
+                      F.struct(F.col("fiscal_year").cast("double").alias("x"),
+                               (F.lit(100.0) * F.col("ev").cast("double")
+                                / F.col("tot").cast("double")).alias("y")).alias("pt")))
+
+    def total(term) -> Column:
+        return F.aggregate(F.col("_p"), F.lit(0.0), lambda acc, p: acc + term(p))
+
+    def dx(p) -> Column:
+        return p["x"] - F.col("_xm")
+
+    def dy(p) -> Column:
+        return p["y"] - F.col("_ym")
+
+    points = (yearly.groupBy("vehicle_category", "state")
+              .agg(F.sort_array(F.collect_list("pt")).alias("_p"))
+              .withColumn("years", F.size("_p"))
+              .where(F.col("years") >= int(min_years)))
+    sums = (points
+            .withColumn("_xm", total(lambda p: p["x"]) / F.col("years"))
+            .withColumn("_ym", total(lambda p: p["y"]) / F.col("years"))
+            .withColumn("_sxx", total(lambda p: dx(p) * dx(p)))
+            .withColumn("_sxy", total(lambda p: dx(p) * dy(p)))
+            .withColumn("_syy", total(lambda p: dy(p) * dy(p))))
+    slope = F.col("_sxy") / F.col("_sxx")
+    return sums.select(
+        "vehicle_category", "state", F.col("years").cast("int").alias("years"),
+        slope.alias("slope"),
+        (F.col("_ym") - slope * F.col("_xm")).alias("intercept"),
+        F.when(F.array_min(F.col("_p.y")) != F.array_max(F.col("_p.y")),
+               F.col("_sxy") * F.col("_sxy") / (F.col("_sxx") * F.col("_syy")))
+        .alias("r2"))

@@ -1,8 +1,10 @@
 """Every job against its reference SQL, run by DuckDB over the same tables.
 
 Runs on the smallest sample and on the deliberately dirty copy (NULLs,
-repeated rows, repeated keys). Rows are compared as multisets; doubles to
-nine places.
+repeated rows, repeated keys). Rows are compared as multisets; doubles within
+a relative 1e-12 or an absolute 1e-9 (two correct sums of the same doubles
+may differ in the last bits, so rounding both to fixed places could split
+a tie at a rounding boundary).
 """
 
 from __future__ import annotations
@@ -28,10 +30,8 @@ SAMPLES = ["sf0.001", "odd"]
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 9)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -39,8 +39,34 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    """Doubles coarsened to six places only to line rows up for comparison."""
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else round(v, 6)
+    if isinstance(v, tuple):
+        return tuple(_sort_key(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def _bag(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    normed = [tuple(_norm(x) for x in r) for r in rows]
+    return sorted(normed, key=lambda r: repr(_sort_key(r)))
+
+
+def same_bag(got, expected) -> bool:
+    """Multiset equality of two row lists, doubles compared with a tolerance."""
+    a, b = _bag(got), _bag(expected)
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
 @pytest.fixture(scope="module")
@@ -63,4 +89,4 @@ def test_job_matches_reference_sql(spark, duck, data_root, sample, name):
     job = JOBS[name]
     got = job(spark, f"{data_root}/{sample}").collect()
     expected = duck[sample].sql(reference_queries()[name]).fetchall()
-    assert _bag(got) == _bag(expected)
+    assert same_bag(got, expected), (_bag(got)[:5], _bag(expected)[:5])
