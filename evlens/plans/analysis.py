@@ -88,6 +88,12 @@ def maker_market_share(spark: SparkSession, root: str) -> DataFrame:
     return reports.market_share(maker_fact(spark, root), "maker")
 
 
+def maker_share_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each maker's category share per fiscal year and its change in points
+    from the previous fiscal year: who gains and who loses ground."""
+    return reports.share_change(maker_fact(spark, root), "maker")
+
+
 def catch_all_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of EV units filed under the catch-all maker OTHERS."""
     return reports.catch_all_share(maker_fact(spark, root))

@@ -193,6 +193,18 @@ SELECT fiscal_year, vehicle_category, maker, CAST(s AS BIGINT) AS electric_vehic
        CAST(tot AS BIGINT) AS category_total, {_pct('s', 'tot')} AS share_percent FROM t
 """
 
+MAKER_SHARE_CHANGE = CLEAN_FACTS + f"""
+, y AS (SELECT fiscal_year, vehicle_category, maker, sum(electric_vehicles_sold) AS s
+        FROM maker_cal GROUP BY 1, 2, 3),
+t AS (SELECT *, sum(s) OVER (PARTITION BY fiscal_year, vehicle_category) AS tot FROM y),
+u AS (SELECT *, {_pct('s', 'tot')} AS share FROM t)
+SELECT a.fiscal_year, a.vehicle_category, a.maker, CAST(a.s AS BIGINT) AS electric_vehicles_sold,
+       a.share AS share_percent, b.share AS prev_share_percent,
+       CAST(round(a.share * 100) - round(b.share * 100) AS DOUBLE) / 100 AS share_change_points
+FROM u a LEFT JOIN u b ON b.vehicle_category = a.vehicle_category AND b.maker = a.maker
+                      AND b.fiscal_year = a.fiscal_year - 1
+"""
+
 CATCH_ALL_SHARE = CLEAN_FACTS + f"""
 , g AS (SELECT fiscal_year, vehicle_category,
                coalesce(sum(CASE WHEN maker = 'OTHERS' THEN electric_vehicles_sold END), 0) AS o,
@@ -778,6 +790,7 @@ def reference_queries() -> dict[str, str]:
         "projection_report", "years_to_target_penetration", "top_states_by_penetration",
         "penetration_leaders_by_year", "penetration_decline", "compare_state_sales",
         "compare_state_penetration", "state_penetration_by_year", "penetration_trend_fit",
+        "maker_share_change",
         "state_category_leaders", "ev_vs_traditional", "category_monthly_trend",
         "state_category_mix", "state_scorecard", "fiscal_year_summary",
         "maker_state_reconciliation", "state_data_quality_flags", "category_revenue",

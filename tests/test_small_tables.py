@@ -208,3 +208,29 @@ def test_named_projection_is_replaced_not_duplicated(spark, root):
               for r in loads.projection_report(spark, root).collect()}
     assert report["NORTH"] == ("0.6 K", "0.0 M")
     assert report["WEST"] == ("0.0 K", None)
+
+
+def test_maker_share_change(spark, root):
+    got = {(r.fiscal_year, r.vehicle_category, r.maker):
+           (r.electric_vehicles_sold, r.share_percent, r.prev_share_percent, r.share_change_points)
+           for r in analysis.maker_share_change(spark, root).collect()}
+    assert got[(2022, "4-Wheelers", "ALPHA")] == (100, 41.67, None, None)
+    assert got[(2022, "4-Wheelers", "DELTA")] == (0, 0.0, None, None)
+    assert got[(2023, "4-Wheelers", "ALPHA")] == (150, 100.0, 41.67, 58.33)
+    assert got[(2024, "4-Wheelers", "ALPHA")] == (400, 49.08, 100.0, -50.92)
+    # Beta skipped a year: 2022 is not the previous year of 2024.
+    assert got[(2024, "4-Wheelers", "BETA")] == (25, 3.07, None, None)
+    assert got[(2024, "4-Wheelers", "GAMMA")] == (90, 11.04, None, None)
+    assert got[(2024, "4-Wheelers", "DELTA")] == (300, 36.81, None, None)
+    assert got[(2022, "2-Wheelers", "OMEGA")] == (70, 100.0, None, None)
+    assert len(got) == 10
+
+
+def test_share_change_with_a_zero_category_total(spark):
+    fact = spark.createDataFrame(
+        [(2022, "3-Wheelers", "Z", 0), (2023, "3-Wheelers", "Z", 5), (2023, "3-Wheelers", "Y", 15)],
+        "fiscal_year int, vehicle_category string, maker string, electric_vehicles_sold long")
+    got = {(r.fiscal_year, r.maker): (r.share_percent, r.prev_share_percent, r.share_change_points)
+           for r in reports.share_change(fact).collect()}
+    assert got == {(2022, "Z"): (None, None, None), (2023, "Z"): (25.0, None, None),
+                   (2023, "Y"): (75.0, None, None)}
