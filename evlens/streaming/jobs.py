@@ -14,7 +14,7 @@ history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evlens.operators import clean, uploads
@@ -117,9 +117,8 @@ class WatermarkedTotals:
     valid reports that arrived strictly before ``r``. The history needed for
     that is tiny: for every sales month, the earliest arrival of a valid
     report for it (at most one row per calendar month). ``W`` is then the
-    largest month whose earliest arrival precedes ``r``, found with a
-    higher-order filter over that bounded array, JVM-side, per row. The
-    array reaches the rows as a scalar subquery, computed once per batch.
+    largest month whose earliest arrival precedes ``r``; it is looked up
+    with a broadcast hash join (see :func:`watermark_intervals`).
     """
 
     def __init__(self, spark: SparkSession, root: str, calendar: DataFrame, close_months: int = 3):
@@ -143,16 +142,17 @@ class WatermarkedTotals:
         if prev is not None:
             seen_now = (self.first_seen.read(prev).unionByName(seen_now)
                         .groupBy("date").agg(F.min("first_arrival").alias("first_arrival")))
-        history = seen_now.agg(F.collect_list(F.struct("first_arrival", "date"))).scalar()
+        intervals = watermark_intervals(seen_now, valid.agg(F.max("reported_at")).scalar())
         arrival = F.col("reported_at")
-        earlier = F.filter(F.col("h"), lambda x: x["first_arrival"] < arrival)
-        mark = F.array_max(F.transform(earlier, lambda x: x["date"]))
-        classified = (valid.withColumn("h", history)
-                      .withColumn("_w", mark)
+        inside = ((F.col("_arrival_month") == F.col("_bin")) & (arrival > F.col("_lo"))
+                  & (F.col("_hi").isNull() | (arrival <= F.col("_hi"))))
+        classified = (valid.withColumn("_arrival_month", _month_of(arrival))
+                      .join(F.broadcast(intervals), inside, "left")
+                      .withColumn("_w", F.col("_mark"))
                       .withColumn("is_late", F.col("_w").isNotNull()
                                   & (F.col("date") < F.add_months(F.col("_w"),
                                                                   -self.close_months)))
-                      .drop("h")
+                      .drop("_arrival_month", "_bin", "_lo", "_hi", "_mark")
                       .persist())
         late_rows = classified.where("is_late").select(
             "report_id", "date", "vehicle_category", EV, "reported_at",
@@ -191,6 +191,38 @@ class WatermarkedTotals:
         return self.spark.read.parquet(*[self.late.version_path(v) for v in versions])
 
 
+def _month_of(ts) -> Column:
+    return F.trunc(ts.cast("date"), "month")
+
+
+def watermark_intervals(first_seen: DataFrame, latest: Column) -> DataFrame:
+    """Arrival-time intervals on which the watermark is constant, per arrival month.
+
+    ``first_seen`` holds, per sales month, the earliest arrival of a valid
+    report. Sorted by that arrival, the running maximum of the sales month is
+    the watermark from just after each arrival up to and including the next
+    one (``_lo`` exclusive, ``_hi`` inclusive, open-ended for the last, which
+    is cut at ``latest``). Each interval is listed under every arrival month
+    it touches (``_bin``), so a report finds its interval by an equality join
+    on its arrival month plus a range check, instead of scanning the whole
+    history per row. The table has at most one row per calendar month plus
+    one per month of the arrival span, so it is safe to broadcast; the
+    unpartitioned window runs over that bounded list only.
+    """
+    steps = (first_seen.where(F.col("first_arrival").isNotNull())
+             .groupBy("first_arrival").agg(F.max("date").alias("_d")))
+    order = Window.orderBy("first_arrival")
+    steps = (steps
+             .withColumn("_mark", F.max("_d").over(
+                 order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+             .withColumn("_hi", F.lead("first_arrival").over(order)))
+    start = _month_of(F.col("first_arrival"))
+    stop = _month_of(F.coalesce(F.col("_hi"), latest))
+    months = F.sequence(start, F.greatest(start, stop), F.expr("INTERVAL 1 MONTH"))
+    return steps.select(F.explode(months).alias("_bin"), F.col("first_arrival").alias("_lo"),
+                        "_hi", "_mark")
+
+
 def watermarked_totals(spark: SparkSession, source: str, calendar: DataFrame, state_root: str,
                        checkpoint: str, file_glob: str | None = None,
                        files_per_batch: int | None = None, close_months: int = 3) -> DataFrame:
