@@ -26,13 +26,3 @@ def in_ignoring_case(c: Column | str, values: list[str]) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.lower(col).isin([v.lower() for v in values])
 
-
-def spread(c: Column | str, ways: int) -> Column:
-    """A stable bucket in ``[0, ways)`` from a hash of ``c``.
-
-    Added to a partition column before a partitioned write, it lets one busy
-    partition value be written by up to ``ways`` tasks (and files) instead of
-    one, while a quiet value still ends up in few files.
-    """
-    col = F.col(c) if isinstance(c, str) else c
-    return F.pmod(F.xxhash64(col), F.lit(int(ways)))

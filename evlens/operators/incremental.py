@@ -23,15 +23,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evlens.functions.keys import spread
 from evlens.operators.clean import MAKER_KEYS, clean_maker_fact, flag_maker_reports
 from evlens.sources.store import VersionedTable
 from evlens.sources.tables import CLEAN_MAKER_SCHEMA
 
-# Tasks (and so files) that may write the ids of one arrival year per run: a
-# catch-up run is often mostly one year, which must not fall to one task.
-WRITERS_PER_YEAR = 64
-
 
 def _stamp(value) -> str:
     """A timestamp as sortable text in the session's format."""
@@ -97,9 +92,11 @@ class IncrementalMakerTable:
         last = self.log.latest()
         run = 0 if last is None else last["version"] + 1
         flagged = flag_maker_reports(batch, calendar)
+        # A catch-up run is often mostly one arrival year; rebalancing lets
+        # adaptive execution split that year over several writers.
         (batch.select("report_id", F.lit(run).cast("long").alias("run"),
                       F.year("reported_at").alias("arrival_year"))
-         .distinct().repartition("arrival_year", spread("report_id", WRITERS_PER_YEAR))
+         .distinct().hint("rebalance", "arrival_year")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run", "arrival_year").parquet(self._ids_root))
         increment = clean_maker_fact(flagged).select(*CLEAN_MAKER_SCHEMA.fieldNames())

@@ -22,12 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from evlens.functions.keys import spread
 from evlens.sources.store import VersionedTable
 
-# Tasks (and so files) that may write the ids of one arrival month per batch.
-WRITERS_PER_MONTH = 16
-
 
 class IdLedger:
     """Record ids consumed by committed batches, partitioned by arrival month."""
@@ -71,12 +67,14 @@ class IdLedger:
         """Append the ids of the rows a batch consumed (a replay appends again;
         entries of the current batch are ignored by later lookups of it).
 
-        A month with most of the batch's rows is spread over several writers
-        by a hash of the id, so no single task writes all of it."""
+        The rows are rebalanced by month: adaptive execution gives each
+        writing task about the advisory partition size, splitting a month
+        that holds most of the batch over several tasks and packing quiet
+        months together, so files are neither huge nor tiny."""
         (rows.select(F.col(self.id_col).cast("long").alias(self.id_col),
                      F.lit(batch_id).cast("long").alias("batch_id"),
                      F.trunc(F.col(self.time_col), "month").alias("arrival_month"))
-         .repartition("arrival_month", spread(self.id_col, WRITERS_PER_MONTH))
+         .hint("rebalance", "arrival_month")
          .write.mode("append").partitionBy("arrival_month").parquet(self.root))
 
 

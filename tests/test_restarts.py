@@ -121,3 +121,28 @@ def test_upload_stream_matches_batch_upsert(spark, sample, tmp_path):
     expected = uploads.merge_uploads(base, winners)
     cols = tables.CLEAN_STATE_SCHEMA.fieldNames()
     assert bag(sink.read().select(*cols)) == bag(expected.select(*cols))
+
+
+def test_id_ledger_splits_a_busy_month_and_keeps_every_id(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    from evlens.streaming.ledger import IdLedger
+    # Invented arrivals: one month holds nearly all ids, a few months hold one each.
+    busy = dt.datetime(2024, 5, 17)
+    rows = [(i, busy) for i in range(60_000)] + [(100_000 + m, dt.datetime(2023, m, 2))
+                                                   for m in range(1, 13)]
+    batch = spark.createDataFrame(rows, "report_id long, reported_at timestamp")
+    ledger = IdLedger(spark, str(tmp_path / "ids"), "report_id", "reported_at")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        ledger.record(batch, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    busy_dir = tmp_path / "ids" / "arrival_month=2024-05-01"
+    files = [f for f in os.listdir(busy_dir) if f.endswith(".parquet")]
+    assert len(files) > 1
+    stored = spark.read.parquet(str(tmp_path / "ids"))
+    assert stored.count() == len(rows)
+    assert stored.select("report_id").distinct().count() == len(rows)
+    assert ledger.fresh(batch, 1).count() == 0
