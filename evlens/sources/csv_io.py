@@ -37,11 +37,14 @@ _COMMON = {
 def write_sales_csv(df: DataFrame, path: str, month_column: str = "sales_month") -> None:
     """Write a fact as CSV files, one folder per sales month (``sales_month=2023-07``).
 
-    Each month's rows land in one task, so a month is one file however many
-    tasks produced the rows.
+    Rows are rebalanced by month: adaptive execution packs a month into one
+    file when it is small and splits a large month into several files of
+    about the advisory partition size. That matters twice, since quoted
+    multi-line CSV files cannot be split on reading: a huge month would
+    otherwise be written, and read back, by a single task.
     """
     dated = df.withColumn(month_column, F.date_format("date", "yyyy-MM"))
-    (dated.repartition(month_column)
+    (dated.hint("rebalance", month_column)
      .write.mode("overwrite")
      .options(**_COMMON)
      .partitionBy(month_column)
