@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evlens.functions.keys import python_name_key
+from evlens.functions.metrics import scaled_label
 from evlens.operators import (forecast, growth, penetration, ranking, reports,
                               revenue, sketches)
 from evlens.operators.ranking import restrict
@@ -165,6 +166,18 @@ def state_projection_by_category(spark: SparkSession, root: str, start: int = 20
         "projected_sales")
 
 
+def state_projection_report_by_category(spark: SparkSession, root: str, start: int = 2022,
+                                        end: int = 2024, target: int = 2030) -> DataFrame:
+    """The per-category state projection as dashboard text: end-year units in
+    thousands (``" K"``) and projected units in millions (``" M"``), each to
+    one place, half away from zero, in plain decimals; NULL stays NULL."""
+    projection = state_projection_by_category(spark, root, start, end, target)
+    return projection.select(
+        "vehicle_category", "state", "cagr_percent",
+        scaled_label("end_sales", 1000, " K").alias("end_sales_k"),
+        scaled_label("projected_sales", 1_000_000, " M").alias("projected_sales_m"))
+
+
 def state_sales_projection_frame(spark: SparkSession, root: str, start: int = 2022,
                                  end: int = 2024, target: int = 2030,
                                  k: int = 10) -> DataFrame:

@@ -343,6 +343,13 @@ SELECT state, penetration_rate, cagr_percent,
 FROM proj
 """
 
+STATE_PROJECTION_REPORT_BY_CATEGORY = f"""
+SELECT vehicle_category, state, cagr_percent,
+       {_label('end_sales', 1000, ' K')} AS end_sales_k,
+       {_label('projected_sales', 1000000, ' M')} AS projected_sales_m
+FROM ({STATE_PROJECTION_BY_CATEGORY}) q
+"""
+
 YEARS_TO_TARGET_PENETRATION = CLEAN_FACTS + f"""
 , p AS (SELECT state,
                sum(CASE WHEN fiscal_year = 2022 THEN electric_vehicles_sold END) AS es,
@@ -790,7 +797,7 @@ def reference_queries() -> dict[str, str]:
         "projection_report", "years_to_target_penetration", "top_states_by_penetration",
         "penetration_leaders_by_year", "penetration_decline", "compare_state_sales",
         "compare_state_penetration", "state_penetration_by_year", "penetration_trend_fit",
-        "maker_share_change",
+        "maker_share_change", "state_projection_report_by_category",
         "state_category_leaders", "ev_vs_traditional", "category_monthly_trend",
         "state_category_mix", "state_scorecard", "fiscal_year_summary",
         "maker_state_reconciliation", "state_data_quality_flags", "category_revenue",

@@ -234,3 +234,23 @@ def test_share_change_with_a_zero_category_total(spark):
            for r in reports.share_change(fact).collect()}
     assert got == {(2022, "Z"): (None, None, None), (2023, "Z"): (25.0, None, None),
                    (2023, "Y"): (75.0, None, None)}
+
+
+def test_state_projection_report_by_category_labels(spark, root):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    def label(n, divisor, suffix):
+        if n is None:
+            return None
+        tenths = (Decimal(n) / divisor).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+        return f"{tenths}{suffix}"
+
+    plain = {(r.vehicle_category, r.state): r
+             for r in analysis.state_projection_by_category(spark, root).collect()}
+    report = analysis.state_projection_report_by_category(spark, root).collect()
+    assert len(report) == len(plain)
+    for r in report:
+        p = plain[(r.vehicle_category, r.state)]
+        assert r.cagr_percent == p.cagr_percent
+        assert r.end_sales_k == label(p.end_sales, 1000, " K")
+        assert r.projected_sales_m == label(p.projected_sales, 1_000_000, " M")
