@@ -19,11 +19,10 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evlens.llm.staging import map_columns
+from evlens.llm.staging import Remembered, map_columns
 
 #: The pre-tokenizer's split pattern for byte-level vocabularies.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 400_000
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -33,20 +32,6 @@ def _byte_of_char() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class Remembered(dict):
-    """A dict that computes missing values and keeps the first ``REMEMBERED`` of them."""
-
-    def __init__(self, compute):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, key):
-        value = self.compute(key)
-        if len(self) < REMEMBERED:
-            self[key] = value
-        return value
-
-
 class ByteBPE:
     """Encodes text to packed little-endian 32-bit ids, and back."""
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evlens.llm.staging import kept
@@ -51,8 +51,9 @@ def linked_groups(members: DataFrame, verified: Callable[[DataFrame], DataFrame]
     only members that lie in different groups so far are paired. This finds the
     same groups as trying all pairs.
     """
-    by_bucket = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    shared = kept(members.join(by_bucket.drop("n"), "bucket"), "shared_buckets")
+    whole = Window.partitionBy("bucket")
+    shared = kept(members.select("bucket", "node", F.min("node").over(whole).alias("first"),
+                                 F.max("node").over(whole).alias("last")).where("first < last").drop("last"), "shared_buckets")
     to_first = verified(shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b"))
                         .distinct())
     links = kept(to_first.select("a", "b"), "first_links")

@@ -6,10 +6,11 @@ the operator's result with digests in place of bulky values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evlens.llm import bpe, exact_dedup, packing, sharding, simhash_dedup
+from evlens.llm import (bpe, exact_dedup, hmm, language_id, line_dedup, order_minhash, packing, sharding,
+                        simhash_dedup, toxicity)
 from evlens.llm.staging import documents
 
 
@@ -40,3 +41,47 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     return sharding.shard_by_bytes(documents(spark, root)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def held_out(folds: int) -> Column:
+    """Whether a document is kept out of training: one fold in ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 2
+
+
+def identified_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = documents(spark, root)
+    identify = language_id.language_identifier(docs.where(~held_out(4)))
+    return docs.select("doc_id", held_out(4).alias("held_out"), identify("text").alias("found")).select(
+        "doc_id", "held_out", "found.*")
+
+
+def toxicity_chain(spark: SparkSession, root: str) -> toxicity.ToxicityChain:
+    """Models of quality, then toxicity, learned from the folder's ``labels``."""
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").select("doc_id", "quality", "toxic")
+    return toxicity.ToxicityChain.fit(documents(spark, root).select("doc_id", "text").join(labels, "doc_id"),
+                                      ["quality", "toxic"])
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The probability of good quality and of toxicity for every document, and the verdicts."""
+    judge = toxicity.toxicity_judge(toxicity_chain(spark, root))
+    return documents(spark, root).select("doc_id", judge("text").alias("found")).select("doc_id", "found.*")
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log10 probability by a language model trained on six sevenths of them."""
+    return hmm.score_documents(documents(spark, root), ~held_out(7)).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Order MinHash fingerprints of every text and of an edited form of it."""
+    return order_minhash.fingerprint_edits(documents(spark, root)).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+        "near_edited", "near_next")
+
+
+def deduped_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the lines that remain after near-duplicates are removed."""
+    return line_dedup.dedupe_lines(documents(spark, root)).select("row.doc_id", "row.text", "dropped")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -17,6 +19,21 @@ from evlens.session import job_folder
 cloudpickle.register_pickle_by_value(evlens)
 
 ROWS_AT_ONCE = 1000
+REMEMBERED = 400_000
+
+
+class Remembered(dict):
+    """A dict that computes missing values and keeps the first ``REMEMBERED`` of them."""
+
+    def __init__(self, compute):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, key):
+        value = self.compute(key)
+        if len(self) < REMEMBERED:
+            self[key] = value
+        return value
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -56,3 +73,21 @@ def map_columns(df: DataFrame, make: Callable[[], Callable[..., dict]], schema:
                     [pa.array(out[field.name], field.type) for field in arrow], schema=arrow)
 
     return df.mapInArrow(run, schema)
+
+
+def text_function(make: Callable[[], Callable[[str | None], tuple]], schema: str) -> Callable[[Column | str], Column]:
+    """A column function that applies Python to single texts.
+
+    ``make`` runs once per task and returns a function from a text to the values
+    of a row of ``schema``. Applied to a column, it gives a struct column; all
+    other columns stay with Spark, whatever their names.
+    """
+    names = T._parse_datatype_string(schema).fieldNames()
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        apply = make()
+        for texts in batches:
+            yield pd.DataFrame([apply(text) for text in texts], columns=names)
+
+    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    return F.pandas_udf(run, schema)
