@@ -12,7 +12,7 @@ verified by counting the bits in which they differ.
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from itertools import accumulate, combinations, product
 
 import numpy as np
 import xxhash
@@ -38,15 +38,14 @@ def shingle_fingerprint(text: str | None, words: int) -> int:
     if not parts:
         return 0
     joined, width = b" ".join(parts), min(words, len(parts))
-    ends = np.cumsum([len(p) + 1 for p in parts])
-    starts = [0, *ends.tolist()]
-    hashes = np.fromiter((xxhash.xxh64_intdigest(joined[a:b], 42) for a, b in
-                          zip(starts, (ends[width - 1:] - 1).tolist())), "<u8")
-    ones = np.zeros(64, "i8")
-    for at in range(0, len(hashes), 1 << 16):
-        ones += np.unpackbits(hashes[at:at + (1 << 16)].view("u1").reshape(-1, 8), axis=1,
-                              bitorder="little").sum(axis=0, dtype="i8")
-    return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<i8")[0])
+    ends = [*accumulate(len(part) + 1 for part in parts)]
+    hashes = np.array([xxhash.xxh64_intdigest(joined[start:end - 1], 42)
+                       for start, end in zip([0, *ends], ends[width - 1:])], "<u8")
+    ones, full = np.empty((8, 8), "i8"), np.arange(0, len(hashes), 255)
+    for bit in range(8):  # one bit of all eight bytes at a time; 255 fit into a byte's sum
+        sums = np.add.reduceat(hashes >> np.uint64(bit) & np.uint64(0x0101010101010101), full)
+        ones[:, bit] = sums.view("u1").reshape(-1, 8).sum(axis=0, dtype="i8")
+    return int(np.packbits(ones.ravel() * 2 > len(hashes), bitorder="little").view("<i8")[0])
 
 
 def _syndrome(words: np.ndarray) -> np.ndarray:
