@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ def name_key(c: Column | str) -> Column:
 
 
 def python_name_key(name: str) -> str:
-    """The same normalisation for a parameter given on the driver."""
-    return " ".join(name.split()).upper()
+    """The same normalisation, of ASCII white space, for a parameter given on the driver."""
+    return re.sub(r"[ \t\n\x0b\f\r]+", " ", name).strip(" ").upper()
 
 
 def in_ignoring_case(c: Column | str, values: list[str]) -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
                        "jul", "aug", "sep", "oct", "nov", "dec"]
 
-_DATE_PATTERN = r"^([0-9]{2})-([A-Za-z]{3})-([0-9]{2})$"
-_DIGITS = r"^[0-9]+$"
+_DATE_PATTERN = r"^([0-9]{2})-([A-Za-z]{3})-([0-9]{2})\z"
+_DIGITS = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

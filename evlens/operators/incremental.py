@@ -100,8 +100,8 @@ class IncrementalMakerTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run", "arrival_year").parquet(self._ids_root))
         increment = clean_maker_fact(flagged).select(*CLEAN_MAKER_SCHEMA.fieldNames())
-        mark = newest if upper is None else max(newest, _stamp(upper))
-        self.log.commit(increment, meta={"high_water_mark": mark}, version=run)
+        # the latest arrival loaded, not the bound asked for: later reports are still to come
+        self.log.commit(increment, meta={"high_water_mark": newest}, version=run)
         batch.unpersist()
         return run
 

@@ -37,12 +37,13 @@ def unmatched_values(spark: SparkSession, left: DataFrame, right: DataFrame,
     """Distinct non-NULL ``left`` values ``NOT IN`` the ``right`` values.
 
     SQL ``NOT IN`` semantics: a single NULL among the right values empties the
-    result. Spark plans it as a null-aware anti join.
+    result. Spark plans it as a null-aware anti join, which broadcasts the right
+    side: both sides are made distinct first.
     """
     return spark.sql(
-        f"SELECT DISTINCT `{column}` FROM {{l}} WHERE `{column}` IS NOT NULL "
+        f"SELECT `{column}` FROM {{l}} WHERE `{column}` IS NOT NULL "
         f"AND `{column}` NOT IN (SELECT `{column}` FROM {{r}})",
-        l=left.select(column), r=right.select(column))
+        l=left.select(column).distinct(), r=right.select(column).distinct())
 
 
 def column_conformance(tables: dict[str, DataFrame], column: str) -> DataFrame:

@@ -163,7 +163,7 @@ def peak_low_seasons(df: DataFrame, k: int = 3, years=None, measure: str = EV) -
 
 
 def dense_rank_desc(df: DataFrame, group: list[str], value: str, out: str = "rank",
-                    buckets: int = 32, window_limit: int = 2_000_000) -> DataFrame:
+                    buckets: int = 32) -> DataFrame:
     """Dense rank of ``value`` (largest first, NULLs last) within ``group``.
 
     Equal to ``dense_rank().over(partitionBy(group).orderBy(desc(value)))``,
@@ -176,22 +176,12 @@ def dense_rank_desc(df: DataFrame, group: list[str], value: str, out: str = "ran
     Group columns must not be NULL.
 
     The input is read by several branches (bounds, ranges, final join), so it
-    is first checkpointed into the session's shared checkpoint folder: the
-    branches then read the stored rows instead of each recomputing the
-    upstream aggregation, and the lineage of a long job stays short.
-
-    The largest group is measured on the checkpointed rows (one small
-    aggregation). When every group has at most ``window_limit`` rows, one task
-    per group is cheap and a plain window is used; beyond that the ranges
-    spread each group over many tasks.
+    is checkpointed into the session's shared folder when the result is first
+    computed, and its shuffles serve all branches.
     """
     checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    df = df.checkpoint(eager=False)
     col = F.col(value)
-    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= window_limit:
-        w = Window.partitionBy(*group).orderBy(col.desc_nulls_last())
-        return df.withColumn(out, F.dense_rank().over(w).cast("int"))
     values = df.select(*group, value).distinct()
     if buckets >= 2:
         probs = [i / buckets for i in range(1, buckets)]

@@ -190,7 +190,7 @@ def years_to_target_penetration(spark: SparkSession, root: str, start: int = 202
                                 end: int = 2024, target_rate: float = 30.0,
                                 horizon: int = 2050) -> DataFrame:
     """First future fiscal year in which penetration would reach a target."""
-    return growth.years_to_target(state_fact(spark, root, years=(start, end)), start, end,
+    return growth.years_to_target(state_fact(spark, root), start, end,
                                   target_rate, horizon)
 
 

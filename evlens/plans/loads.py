@@ -39,7 +39,7 @@ def load_maker_reports(spark: SparkSession, root: str) -> DataFrame:
     _table(spark, root, "maker_quarantine").commit(clean.rejected(flagged))
     fact = clean.clean_maker_fact(flagged).select(*MAKER_COLUMNS)
     store = _table(spark, root, "clean_maker_fact", tables.CLEAN_MAKER_SCHEMA, ["date"])
-    version = store.commit(fact.repartition("date"))
+    version = store.commit(fact.hint("rebalance", "date"))
     return store.read(version).select(*MAKER_COLUMNS)
 
 
@@ -50,7 +50,7 @@ def load_state_reports(spark: SparkSession, root: str) -> DataFrame:
     _table(spark, root, "state_quarantine").commit(clean.rejected(flagged))
     fact = clean.clean_state_fact(flagged).select(*STATE_COLUMNS)
     store = _table(spark, root, "clean_state_fact", tables.CLEAN_STATE_SCHEMA, ["date"])
-    version = store.commit(fact.repartition("date"))
+    version = store.commit(fact.hint("rebalance", "date"))
     return store.read(version).select(*STATE_COLUMNS)
 
 
@@ -160,7 +160,7 @@ def upsert_state_uploads(spark: SparkSession, root: str) -> DataFrame:
     stored = store.read().select(*STATE_COLUMNS)
     winners = uploads.winning_lines(uploads.parsed_lines(_flagged_uploads(spark, root)))
     merged = uploads.merge_uploads(stored, winners).select(*STATE_COLUMNS)
-    version = store.commit(merged.repartition("date"))
+    version = store.commit(merged.hint("rebalance", "date"))
     return store.read(version).select(*STATE_COLUMNS)
 
 

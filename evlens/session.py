@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,22 +39,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write their tables, stream checkpoints and lineage cuts below it.
     Without that setting, ``spark.evlens.scratchDir`` or a checkpoint folder
-    set on the context is used. A local session (tests, a laptop) with none of
-    them gets a fresh private folder; a cluster session must be configured
-    instead, because a machine-local folder is not visible to executors on
-    other hosts.
+    set on the context is used. There is no default: a folder chosen here would
+    lie on one machine, where executors on other hosts can't see it.
     """
     sc = spark.sparkContext
     root = (spark.conf.get("spark.checkpoint.dir", None)
             or spark.conf.get(SCRATCH_SETTING, None)
             or sc.getCheckpointDir())
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder "
-                "(HDFS, object store) that every executor can reach")
-        root = tempfile.mkdtemp(prefix="evlens-")
-        spark.conf.set(SCRATCH_SETTING, root)
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder "
+                           "(HDFS, object store) that every executor can reach")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

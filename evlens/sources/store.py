@@ -38,7 +38,6 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by or []
-        self._commits: list[dict] | None = None
 
     @property
     def log_path(self) -> str:
@@ -47,15 +46,12 @@ class VersionedTable:
     def version_path(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
 
-    def commits(self, refresh: bool = False) -> list[dict]:
+    def commits(self) -> list[dict]:
         """All commit records, oldest first (the log is one small row per commit).
 
-        The log is read once per object and then kept up to date by
-        :meth:`commit`; a table has one writer at a time, so the cached list
-        only needs ``refresh=True`` to see another process's commits.
+        The log is read on every call, so commits made through another object or
+        by another process are seen at once.
         """
-        if self._commits is not None and not refresh:
-            return list(self._commits)
         try:
             rows = (self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
                     .orderBy("version").collect())
@@ -68,8 +64,7 @@ class VersionedTable:
             seen.add(r.version)
             out.append({"version": r.version, "committed_at": r.committed_at,
                         "meta": json.loads(r.meta) if r.meta else {}})
-        self._commits = out
-        return list(out)
+        return out
 
     def latest(self) -> dict | None:
         c = self.commits()
@@ -108,9 +103,6 @@ class VersionedTable:
         record = self.spark.createDataFrame(
             [(int(version), stamp, json.dumps(meta or {}, sort_keys=True))], _LOG_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.log_path)
-        known = [c for c in self.commits() if c["version"] != version]
-        known.append({"version": int(version), "committed_at": stamp, "meta": meta or {}})
-        self._commits = sorted(known, key=lambda c: c["version"])
         return version
 
 

@@ -14,6 +14,8 @@ history.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,23 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, root: str, name: str) -> tuple[str, str | None, str]:
+    """Where to read the table ``name`` of ``root`` as a stream, and which input it is.
+
+    Returns the folder, a file-name filter and a digest. A table stored as a
+    folder of part files is read from that folder; for a single file, which
+    can't be a stream's path, its parent is read with a filter. The digest
+    changes when the input is replaced, but not when files are added to it.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(tables.table_path(root, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    status = files.getFileStatus(path)
+    parts = [p for p in files.listStatus(path) if p.getPath().getName()[0] not in "._"] or [status]
+    first = min((p.getModificationTime(), p.getPath().getName(), p.getLen()) for p in parts)
+    digest = hashlib.sha1(repr((str(path), first)).encode()).hexdigest()[:12]
+    return (str(path), None, digest) if status.isDirectory() else (root, f"{name}.parquet", digest)
+
+
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
     """Process everything available now through ``handler`` and stop."""
     query = (stream.writeStream.foreachBatch(handler)
@@ -76,7 +95,7 @@ class MonthlyCategoryTotals:
                        F.sum("reports").cast("long").alias("reports"),
                        F.max("last_reported_at").alias("last_reported_at")))
         self.ledger.record(fresh, batch_id)
-        self.table.commit(totals.coalesce(8), meta={"batch_id": batch_id}, version=batch_id)
+        self.table.commit(totals, meta={"batch_id": batch_id}, version=batch_id)
         fresh.unpersist()
 
     def read(self) -> DataFrame:
@@ -102,10 +121,10 @@ def monthly_category_totals(spark: SparkSession, source: str, calendar: DataFram
 
 def stream_monthly_category_totals(spark: SparkSession, root: str) -> DataFrame:
     """Maker reports of ``root`` read as a stream into running monthly totals."""
-    work = job_folder(spark, "stream_monthly_category_totals")
-    return monthly_category_totals(spark, root, tables.calendar(spark, root),
-                                   f"{work}/state", f"{work}/checkpoint",
-                                   file_glob="maker_sales.parquet")
+    source, only, digest = table_stream(spark, root, "maker_sales")
+    work = job_folder(spark, f"stream_monthly_category_totals/{digest}", fresh=False)
+    return monthly_category_totals(spark, source, tables.calendar(spark, root),
+                                   f"{work}/state", f"{work}/checkpoint", file_glob=only)
 
 
 # ---------------------------------------------------- on-time/late totals
@@ -174,7 +193,7 @@ class WatermarkedTotals:
         self.first_seen.commit(seen_now.coalesce(1), meta={"batch_id": batch_id},
                                version=batch_id)
         self.ledger.record(fresh, batch_id)
-        self.totals.commit(totals.coalesce(8), meta={"batch_id": batch_id}, version=batch_id)
+        self.totals.commit(totals, meta={"batch_id": batch_id}, version=batch_id)
         classified.unpersist()
         fresh.unpersist()
 
@@ -234,9 +253,10 @@ def watermarked_totals(spark: SparkSession, source: str, calendar: DataFrame, st
 
 def stream_watermarked_totals(spark: SparkSession, root: str) -> DataFrame:
     """Maker reports of ``root`` as a stream, split into on-time and late totals."""
-    work = job_folder(spark, "stream_watermarked_totals")
-    return watermarked_totals(spark, root, tables.calendar(spark, root), f"{work}/state",
-                              f"{work}/checkpoint", file_glob="maker_sales.parquet")
+    source, only, digest = table_stream(spark, root, "maker_sales")
+    work = job_folder(spark, f"stream_watermarked_totals/{digest}", fresh=False)
+    return watermarked_totals(spark, source, tables.calendar(spark, root), f"{work}/state",
+                              f"{work}/checkpoint", file_glob=only)
 
 
 # ---------------------------------------------------------- state uploads
@@ -316,8 +336,8 @@ def state_upload_stream(spark: SparkSession, source: str, base: DataFrame, calen
 def stream_state_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Upload lines of ``root`` streamed into the clean state fact."""
     from evlens.plans.inputs import state_fact
-    work = job_folder(spark, "stream_state_uploads")
-    return state_upload_stream(spark, root, state_fact(spark, root, with_calendar=False),
+    source, only, digest = table_stream(spark, root, "state_upload")
+    work = job_folder(spark, f"stream_state_uploads/{digest}", fresh=False)
+    return state_upload_stream(spark, source, state_fact(spark, root, with_calendar=False),
                                tables.calendar(spark, root), tables.prices(spark, root),
-                               f"{work}/state", f"{work}/checkpoint",
-                               file_glob="state_upload.parquet")
+                               f"{work}/state", f"{work}/checkpoint", file_glob=only)

@@ -107,7 +107,5 @@ def test_bucketed_dense_rank_equals_window_dense_rank(spark, rows, buckets):
     want = df.withColumn("rank", F.dense_rank().over(
         Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())).cast("int"))
     expected = _bag(want.select("id", "g", "v", "rank"))
-    spread = dense_rank_desc(df, ["g"], "v", buckets=buckets, window_limit=0)
+    spread = dense_rank_desc(df, ["g"], "v", buckets=buckets)
     assert _bag(spread.select("id", "g", "v", "rank")) == expected
-    plain = dense_rank_desc(df, ["g"], "v")
-    assert _bag(plain.select("id", "g", "v", "rank")) == expected
