@@ -7,7 +7,7 @@ outside the calendar, NULLs or negative counts. These operators
 1. tag every row with the first rule it breaks (``reason``); copies of a
    report are identical, so every copy gets the same verdict and the rules
    can run map-side before any shuffle,
-2. count each report once (``distinct``; copies are identical) on each branch:
+2. count each report once (copies are identical) on each branch:
    the quarantine only shuffles the few rejected rows, and the partial
    aggregate collapses copies map-side, so even a report copied millions of
    times costs one row per map task,
@@ -83,31 +83,34 @@ def rejected(flagged: DataFrame) -> DataFrame:
                             .drop("fiscal_year", "quarter"))
 
 
+def _summed(flagged: DataFrame, keys: list[str], counts: list[str], with_calendar: bool) -> DataFrame:
+    """Count each valid report once and sum ``counts`` by ``keys`` (the last is the name).
+
+    Copies of a report are identical, so any of them will do. Its counts and
+    arrival are aggregates here, not keys: Spark then leaves out those that an
+    analysis doesn't use, down to the scan.
+    """
+    name = keys[-1]
+    keys = [*keys, "fiscal_year", "quarter"] if with_calendar else keys
+    once = (flagged.where(F.col("reason").isNull()).groupBy("report_id", *keys)
+            .agg(*[F.max(c).alias(c) for c in [*counts, "reported_at"]]))
+    return (once.withColumn(name, name_key(name)).groupBy(*keys)
+            .agg(*[F.sum(c).alias(c) for c in counts], F.count(F.lit(1)).alias("reports"),
+                 F.max("reported_at").alias("last_reported_at")))
+
+
 def clean_maker_fact(flagged: DataFrame, with_calendar: bool = False) -> DataFrame:
     """Sum valid maker reports to one row per month, category and maker key.
 
     With ``with_calendar=True`` the fiscal year and quarter ride along (they
     depend on the month only), which spares analyses a second calendar join.
     """
-    keys = list(MAKER_KEYS) + (["fiscal_year", "quarter"] if with_calendar else [])
-    return (distinct_reports(flagged.where(F.col("reason").isNull()))
-            .withColumn("maker", name_key("maker"))
-            .groupBy(*keys)
-            .agg(F.sum("electric_vehicles_sold").alias("electric_vehicles_sold"),
-                 F.count(F.lit(1)).alias("reports"),
-                 F.max("reported_at").alias("last_reported_at")))
+    return _summed(flagged, MAKER_KEYS, ["electric_vehicles_sold"], with_calendar)
 
 
 def clean_state_fact(flagged: DataFrame, with_calendar: bool = False) -> DataFrame:
     """Sum valid state reports to one row per month, category and state key."""
-    keys = list(STATE_KEYS) + (["fiscal_year", "quarter"] if with_calendar else [])
-    return (distinct_reports(flagged.where(F.col("reason").isNull()))
-            .withColumn("state", name_key("state"))
-            .groupBy(*keys)
-            .agg(F.sum("electric_vehicles_sold").alias("electric_vehicles_sold"),
-                 F.sum("total_vehicles_sold").alias("total_vehicles_sold"),
-                 F.count(F.lit(1)).alias("reports"),
-                 F.max("reported_at").alias("last_reported_at")))
+    return _summed(flagged, STATE_KEYS, ["electric_vehicles_sold", "total_vehicles_sold"], with_calendar)
 
 
 def attach_calendar(fact: DataFrame, calendar: DataFrame) -> DataFrame:

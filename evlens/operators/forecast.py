@@ -14,7 +14,7 @@ the same-month-last-year baseline in most years.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 EV = "electric_vehicles_sold"
@@ -34,25 +34,26 @@ def seasonal_forecast(fact: DataFrame, horizon: int = 12, as_of=None) -> DataFra
     if as_of is not None:
         fact = fact.where(F.col("date") <= F.lit(as_of).cast("date"))
     monthly = fact.groupBy("vehicle_category", "date").agg(F.sum(EV).alias("units"))
-    last = monthly.groupBy("vehicle_category").agg(F.max("date").alias("last_month"))
-    aged = (monthly.join(last, "vehicle_category")
+    last = F.max("date").over(Window.partitionBy("vehicle_category"))
+    aged = (monthly.withColumn("last_month", last)
             .withColumn("_age", F.months_between("last_month", "date").cast("int")))
-    units = F.col("units")
+    units, in_three = F.col("units"), F.col("_age").between(0, 35)
     level = aged.groupBy("vehicle_category", "last_month").agg(
         F.sum(F.when(F.col("_age").between(0, 11), units)).alias("_recent"),
         F.sum(F.when(F.col("_age").between(12, 23), units)).alias("_prior"),
-        F.sum(F.when(F.col("_age").between(0, 35), units)).alias("_three"))
-    by_month = (aged.where(F.col("_age").between(0, 35))
-                .groupBy("vehicle_category", F.month("date").alias("_m"))
-                .agg(F.sum(units).alias("_month_units")))
+        F.sum(F.when(in_three, units)).alias("_three"),
+        # at most 36 entries
+        F.collect_list(F.when(in_three, F.struct(F.month("date").alias("m"), units.alias("units")))).alias("_months"))
     growth = F.when(F.col("_prior") > 0,
                     F.sqrt(F.coalesce(F.col("_recent"), F.lit(0)).cast("double")
                            / F.col("_prior").cast("double"))).otherwise(F.lit(1.0))
-    steps = (level.withColumn("growth_factor", growth)
-             .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))))
-             .withColumn("date", F.add_months("last_month", F.col("horizon")))
-             .withColumn("_m", F.month("date")))
-    out = steps.join(by_month, ["vehicle_category", "_m"], "left")
+    out = (level.withColumn("growth_factor", growth)
+           .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))))
+           .withColumn("date", F.add_months("last_month", F.col("horizon")))
+           .withColumn("_m", F.month("date"))
+           .withColumn("_month_units", F.aggregate(
+               F.filter("_months", lambda month: month["m"] == F.col("_m")), F.lit(0).cast("long"),
+               lambda total, month: total + month["units"].cast("long"))))
     share = F.when(F.col("_three") > 0, F.coalesce(F.col("_month_units"), F.lit(0)).cast("double")
                    / F.col("_three").cast("double")).otherwise(F.lit(0.0))
     forecast = (F.coalesce(F.col("_recent"), F.lit(0)).cast("double")

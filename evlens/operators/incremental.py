@@ -77,7 +77,9 @@ class IncrementalMakerTable:
         if hwm is not None:
             batch = batch.where(F.col("reported_at") > F.lit(hwm).cast("timestamp"))
         if upper is not None:
-            batch = batch.where(F.col("reported_at") <= F.lit(upper).cast("timestamp"))
+            # reports without an arrival time belong to the first run
+            batch = batch.where(F.coalesce(F.col("reported_at") <= F.lit(upper).cast("timestamp"),
+                                           F.lit(hwm is None)))
         seen = self.loaded_ids(since=hwm)
         if seen is not None:
             batch = batch.join(seen, "report_id", "left_anti")

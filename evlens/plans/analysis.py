@@ -214,11 +214,11 @@ def penetration_decline(spark: SparkSession, root: str, category: str = "4-Wheel
                                            start, end)
 
 
-def _leading_states(df: DataFrame, year: int, n: int) -> DataFrame:
-    """The n states with the largest EV sum in a year (ties by name), n rows."""
-    per_state = (restrict(df, None, [year]).groupBy("state").agg(F.sum(EV).alias("_ev")))
-    return per_state.orderBy(F.col("_ev").desc(), F.col("state").asc()).limit(int(n)).select(
-        "state")
+def _leading_states(fact: DataFrame, year: int, n: int) -> DataFrame:
+    """Counts of the n states with the largest EV sum in a year (ties by name), n rows."""
+    return (restrict(fact, None, [year]).groupBy("state")
+            .agg(*[F.sum(c).cast("long").alias(c) for c in (EV, "total_vehicles_sold")])
+            .orderBy(F.col(EV).desc(), F.col("state").asc()).limit(int(n)))
 
 
 def compare_state_sales(spark: SparkSession, root: str, year: int = 2024,
@@ -227,9 +227,7 @@ def compare_state_sales(spark: SparkSession, root: str, year: int = 2024,
     fact = state_fact(spark, root, years=[year])
     if names is not None:
         return penetration.compare_sales(fact, names, year)
-    chosen = F.broadcast(_leading_states(fact, year, 2))
-    scoped = restrict(fact, None, [year]).join(chosen, "state", "left_semi")
-    return scoped.groupBy("state").agg(F.sum(EV).cast("long").alias(EV))
+    return _leading_states(fact, year, 2).select("state", EV)
 
 
 def compare_state_penetration(spark: SparkSession, root: str, year: int = 2024,
@@ -238,9 +236,8 @@ def compare_state_penetration(spark: SparkSession, root: str, year: int = 2024,
     fact = state_fact(spark, root, years=[year])
     if names is not None:
         return penetration.compare_penetration(fact, names, year)
-    chosen = F.broadcast(_leading_states(fact, year, 2))
-    scoped = restrict(fact, None, [year]).join(chosen, "state", "left_semi")
-    return penetration.penetration(scoped, ["state"], 4).select("state", "penetration_rate")
+    return penetration.penetration(_leading_states(fact, year, 2), ["state"], 4).select(
+        "state", "penetration_rate")
 
 
 def state_penetration_by_year(spark: SparkSession, root: str) -> DataFrame:

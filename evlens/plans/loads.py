@@ -21,6 +21,8 @@ from evlens.sources import tables
 from evlens.sources.calendar import calendar_differences, fiscal_calendar
 from evlens.sources.catalog import replace_named_table
 from evlens.sources.csv_io import read_sales_csv, write_sales_csv
+from evlens.sources.store import VersionedTable
+from evlens.streaming.jobs import table_stream
 
 MAKER_COLUMNS = tables.CLEAN_MAKER_SCHEMA.fieldNames()
 STATE_COLUMNS = tables.CLEAN_STATE_SCHEMA.fieldNames()
@@ -54,31 +56,29 @@ def load_state_reports(spark: SparkSession, root: str) -> DataFrame:
     return store.read(version).select(*STATE_COLUMNS)
 
 
-def incremental_maker_load(spark: SparkSession, root: str, slices: int = 2,
+def incremental_maker_load(spark: SparkSession, root: str, reports_per_run: int = 100_000_000,
                            store_root: str | None = None) -> DataFrame:
-    """Catch up the clean maker fact from arrival times in bounded slices.
+    """Catch up the clean maker fact with the reports that arrived since the last call.
 
-    The arrival range is cut into ``slices`` equal time slices and each one is
-    loaded as a separate committed run; calling it again on a store that is
-    up to date loads nothing.
+    They are loaded in order of arrival, about ``reports_per_run`` at a time, each
+    time as a committed run. A call after a stop goes on from the last commit; on
+    a table that is up to date it loads nothing. By default the table is kept for
+    the input folder, and started anew when the input is replaced.
     """
     raw = tables.maker_reports(spark, root)
     calendar = tables.calendar(spark, root)
-    table = IncrementalMakerTable(spark, store_root or job_folder(spark, "incremental_maker"))
-    bounds = raw.agg(F.unix_micros(F.min("reported_at")).alias("lo"),
-                     F.unix_micros(F.max("reported_at")).alias("hi")).first()
-    if bounds["lo"] is not None:
-        lo, hi = bounds["lo"], bounds["hi"]
-        step = max(1, (hi - lo) // max(1, int(slices)) + 1)
-        cuts = [min(hi, lo + step * (i + 1)) for i in range(int(slices))]
-        stamps = (spark.createDataFrame([(c,) for c in cuts], "micros bigint")
-                  .select(F.date_format(F.timestamp_micros("micros"),
-                                        "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("s"))
-                  .orderBy("s").collect())
-        for row in stamps:
-            table.load(raw, calendar, upper=row["s"])
-        table.load(raw, calendar)
-    return table.read().select(*MAKER_COLUMNS)
+    _, _, digest = table_stream(spark, root, "maker_sales")
+    store = IncrementalMakerTable(spark, store_root or job_folder(spark, f"incremental_maker/{digest}", fresh=False))
+    mark = store.high_water_mark()
+    waiting = raw if mark is None else raw.where(F.col("reported_at") > F.lit(mark).cast("timestamp"))
+    runs = -(-waiting.count() // reports_per_run)
+    if runs > 1:
+        cuts = F.percentile_approx("reported_at", [i / runs for i in range(1, runs)], 100 * runs)
+        texts = F.transform(cuts, lambda cut: F.date_format(cut, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+        for upper in sorted(set(waiting.agg(texts).first()[0] or [])):
+            store.load(raw, calendar, upper=upper)
+    store.load(raw, calendar)
+    return store.read().select(*MAKER_COLUMNS)
 
 
 def build_fiscal_calendar(spark: SparkSession, root: str, first: str = "2005-04-01",
@@ -147,6 +147,14 @@ def parse_state_uploads(spark: SparkSession, root: str) -> DataFrame:
     return store.read(version).select(*uploads.PARSED_COLUMNS)
 
 
+def stored_state_fact(spark: SparkSession, root: str) -> VersionedTable:
+    """The stored clean state table, created by the state load when absent."""
+    store = _table(spark, root, "clean_state_fact", tables.CLEAN_STATE_SCHEMA, ["date"])
+    if not store.exists():
+        load_state_reports(spark, root)
+    return store
+
+
 def upsert_state_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Merge the winning upload per key into the stored clean state table.
 
@@ -154,9 +162,7 @@ def upsert_state_uploads(spark: SparkSession, root: str) -> DataFrame:
     load when absent); the merged table is committed as its next version.
     Merging is idempotent, so a rerun after a stop gives the same table.
     """
-    store = _table(spark, root, "clean_state_fact", tables.CLEAN_STATE_SCHEMA, ["date"])
-    if not store.exists():
-        load_state_reports(spark, root)
+    store = stored_state_fact(spark, root)
     stored = store.read().select(*STATE_COLUMNS)
     winners = uploads.winning_lines(uploads.parsed_lines(_flagged_uploads(spark, root)))
     merged = uploads.merge_uploads(stored, winners).select(*STATE_COLUMNS)
@@ -166,7 +172,7 @@ def upsert_state_uploads(spark: SparkSession, root: str) -> DataFrame:
 
 def superseded_upload_lines(spark: SparkSession, root: str) -> DataFrame:
     """Parsed upload lines that lost to a later line of the same key."""
-    parsed = uploads.parsed_lines(_flagged_uploads(spark, root))
+    parsed = parse_state_uploads(spark, root)
     return uploads.superseded(parsed, uploads.winning_lines(parsed))
 
 

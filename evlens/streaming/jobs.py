@@ -7,9 +7,9 @@ result as the batch-numbered version of a table (see
 a stopped job restarted on the same checkpoint resumes after the last batch
 and never applies a batch twice.
 
-The running tables are aggregates (one row per month, category and name),
-so rewriting them per batch costs the size of the aggregate, not of the
-history.
+A batch only appends what it adds: its sums, its valid reports or its winning
+upload lines. These are put together when the table is read, so the result
+doesn't depend on how the arrivals were split into batches.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ from evlens.operators import clean, uploads
 from evlens.session import job_folder
 from evlens.sources import tables
 from evlens.sources.store import VersionedTable
-from evlens.streaming.ledger import IdLedger, committed_batches, previous_version
+from evlens.streaming.ledger import IdLedger, committed_batches, committed_rows
 
 EV = "electric_vehicles_sold"
+#: Most files that the jobs take in at once, so that a first run over a long history stays bounded.
+FILES_PER_BATCH = 256
 
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
@@ -70,40 +72,29 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
 class MonthlyCategoryTotals:
     """Running EV totals per month, category and maker from maker reports.
 
-    The stored table keeps one row per (date, category, maker key), so the
-    distinct maker count per month and category stays exact; ``read`` rolls
-    it up to one row per month and category.
+    Each batch stores its sums per (date, category, maker key), so the distinct
+    maker count per month and category stays exact; ``read`` rolls them up to one
+    row per month and category.
     """
 
     def __init__(self, spark: SparkSession, root: str, calendar: DataFrame):
-        self.spark = spark
         self.calendar = calendar
-        self.table = VersionedTable(spark, f"{root}/maker_totals",
-                                    schema=tables.CLEAN_MAKER_SCHEMA)
+        self.table = VersionedTable(spark, f"{root}/maker_totals", schema=tables.CLEAN_MAKER_SCHEMA)
         self.ledger = IdLedger(spark, f"{root}/report_ids", "report_id", "reported_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in committed_batches(self.table):
             return
-        fresh = self.ledger.fresh(batch, batch_id).persist()
-        flagged = clean.flag_maker_reports(fresh, self.calendar)
-        increment = clean.clean_maker_fact(flagged).select(*tables.CLEAN_MAKER_SCHEMA.fieldNames())
-        prev = previous_version(self.table, batch_id)
-        combined = increment if prev is None else self.table.read(prev).unionByName(increment)
-        totals = (combined.groupBy(*clean.MAKER_KEYS)
-                  .agg(F.sum(EV).cast("long").alias(EV),
-                       F.sum("reports").cast("long").alias("reports"),
-                       F.max("last_reported_at").alias("last_reported_at")))
+        fresh = self.ledger.fresh(batch, batch_id)
+        sums = clean.clean_maker_fact(clean.flag_maker_reports(fresh, self.calendar))
         self.ledger.record(fresh, batch_id)
-        self.table.commit(totals, meta={"batch_id": batch_id}, version=batch_id)
-        fresh.unpersist()
+        self.table.commit(sums.select(*tables.CLEAN_MAKER_SCHEMA.fieldNames()), meta={"batch_id": batch_id},
+                          version=batch_id)
 
     def read(self) -> DataFrame:
-        if not self.table.exists():
-            return self.spark.createDataFrame(
-                [], "date date, vehicle_category string, electric_vehicles_sold bigint, "
-                    "reports bigint, makers bigint")
-        return (self.table.read().groupBy("date", "vehicle_category")
+        per_maker = committed_rows(self.table).groupBy(*clean.MAKER_KEYS).agg(
+            F.sum(EV).alias(EV), F.sum("reports").alias("reports"))
+        return (per_maker.groupBy("date", "vehicle_category")
                 .agg(F.sum(EV).cast("long").alias(EV),
                      F.sum("reports").cast("long").alias("reports"),
                      F.count(F.lit(1)).cast("long").alias("makers")))
@@ -124,7 +115,7 @@ def stream_monthly_category_totals(spark: SparkSession, root: str) -> DataFrame:
     source, only, digest = table_stream(spark, root, "maker_sales")
     work = job_folder(spark, f"stream_monthly_category_totals/{digest}", fresh=False)
     return monthly_category_totals(spark, source, tables.calendar(spark, root),
-                                   f"{work}/state", f"{work}/checkpoint", file_glob=only)
+                                   f"{work}/state", f"{work}/checkpoint", file_glob=only, files_per_batch=FILES_PER_BATCH)
 
 
 # ---------------------------------------------------- on-time/late totals
@@ -138,76 +129,60 @@ class WatermarkedTotals:
     report for it (at most one row per calendar month). ``W`` is then the
     largest month whose earliest arrival precedes ``r``; it is looked up
     with a broadcast hash join (see :func:`watermark_intervals`).
+
+    Batches store their valid reports. These are told apart when read, so a
+    batch that brings earlier arrivals revises what came before it.
     """
 
     def __init__(self, spark: SparkSession, root: str, calendar: DataFrame, close_months: int = 3):
-        self.spark = spark
         self.calendar = calendar
         self.close_months = close_months
-        self.first_seen = VersionedTable(spark, f"{root}/first_seen")
-        self.totals = VersionedTable(spark, f"{root}/totals")
+        self.reports = VersionedTable(
+            spark, f"{root}/valid_reports",
+            schema=f"report_id long, date date, vehicle_category string, {EV} long, reported_at timestamp")
         self.late = VersionedTable(spark, f"{root}/late_reports")
         self.ledger = IdLedger(spark, f"{root}/report_ids", "report_id", "reported_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in committed_batches(self.totals):
+        if batch_id in committed_batches(self.reports):
             return
-        fresh = self.ledger.fresh(batch, batch_id).persist()
-        flagged = clean.flag_maker_reports(fresh, self.calendar)
-        valid = flagged.where(F.col("reason").isNull()).select(
-            "report_id", "date", "vehicle_category", EV, "reported_at")
-        seen_now = valid.groupBy("date").agg(F.min("reported_at").alias("first_arrival"))
-        prev = previous_version(self.first_seen, batch_id)
-        if prev is not None:
-            seen_now = (self.first_seen.read(prev).unionByName(seen_now)
-                        .groupBy("date").agg(F.min("first_arrival").alias("first_arrival")))
-        intervals = watermark_intervals(seen_now, valid.agg(F.max("reported_at")).scalar())
+        fresh = self.ledger.fresh(batch, batch_id)
+        valid = clean.flag_maker_reports(fresh, self.calendar).where(F.col("reason").isNull())
+        self.ledger.record(fresh, batch_id)
+        self.reports.commit(valid.select("report_id", "date", "vehicle_category", EV, "reported_at"),
+                            meta={"batch_id": batch_id}, version=batch_id)
+
+    def classified(self) -> DataFrame:
+        """All valid reports with their ``watermark_month`` and whether they missed it."""
+        valid = committed_rows(self.reports)
+        seen = valid.groupBy("date").agg(F.min("reported_at").alias("first_arrival"))
+        intervals = watermark_intervals(seen, valid.agg(F.max("reported_at")).scalar())
         arrival = F.col("reported_at")
         inside = ((F.col("_arrival_month") == F.col("_bin")) & (arrival > F.col("_lo"))
                   & (F.col("_hi").isNull() | (arrival <= F.col("_hi"))))
-        classified = (valid.withColumn("_arrival_month", _month_of(arrival))
-                      .join(F.broadcast(intervals), inside, "left")
-                      .withColumn("_w", F.col("_mark"))
-                      .withColumn("is_late", F.col("_w").isNotNull()
-                                  & (F.col("date") < F.add_months(F.col("_w"),
-                                                                  -self.close_months)))
-                      .drop("_arrival_month", "_bin", "_lo", "_hi", "_mark")
-                      .persist())
-        late_rows = classified.where("is_late").select(
-            "report_id", "date", "vehicle_category", EV, "reported_at",
-            F.col("_w").alias("watermark_month"))
-        increment = classified.groupBy("date", "vehicle_category").agg(
-            F.sum(F.when(~F.col("is_late"), F.col(EV)).otherwise(0)).cast("long")
-            .alias("on_time_sales"),
-            F.sum((~F.col("is_late")).cast("long")).alias("on_time_reports"),
-            F.sum(F.when(F.col("is_late"), F.col(EV)).otherwise(0)).cast("long")
-            .alias("late_sales"),
-            F.sum(F.col("is_late").cast("long")).alias("late_reports"))
-        prev_totals = previous_version(self.totals, batch_id)
-        if prev_totals is not None:
-            increment = self.totals.read(prev_totals).unionByName(increment)
-        totals = increment.groupBy("date", "vehicle_category").agg(
-            *[F.sum(c).cast("long").alias(c) for c in
-              ("on_time_sales", "on_time_reports", "late_sales", "late_reports")])
-        self.late.commit(late_rows, meta={"batch_id": batch_id}, version=batch_id)
-        self.first_seen.commit(seen_now.coalesce(1), meta={"batch_id": batch_id},
-                               version=batch_id)
-        self.ledger.record(fresh, batch_id)
-        self.totals.commit(totals, meta={"batch_id": batch_id}, version=batch_id)
-        classified.unpersist()
-        fresh.unpersist()
+        closed = F.col("date") < F.add_months(F.col("_mark"), -self.close_months)
+        return (valid.withColumn("_arrival_month", _month_of(arrival))
+                .join(F.broadcast(intervals), inside, "left")
+                .select(*valid.columns, F.col("_mark").alias("watermark_month"),
+                        F.coalesce(closed, F.lit(False)).alias("is_late")))
 
     def read(self) -> DataFrame:
-        if not self.totals.exists():
-            return self.spark.createDataFrame(
-                [], "date date, vehicle_category string, on_time_sales bigint, "
-                    "on_time_reports bigint, late_sales bigint, late_reports bigint")
-        return self.totals.read()
+        late = F.col("is_late")
+        return self.classified().groupBy("date", "vehicle_category").agg(
+            F.sum(F.when(~late, F.col(EV)).otherwise(0)).cast("long").alias("on_time_sales"),
+            F.sum((~late).cast("long")).alias("on_time_reports"),
+            F.sum(F.when(late, F.col(EV)).otherwise(0)).cast("long").alias("late_sales"),
+            F.sum(late.cast("long")).alias("late_reports"))
 
     def late_reports(self) -> DataFrame:
-        """The side table: every late report with the watermark it missed."""
-        versions = [c["version"] for c in self.late.commits()]
-        return self.spark.read.parquet(*[self.late.version_path(v) for v in versions])
+        """The side table: every late report with the watermark it missed.
+
+        It is written anew when batches have come in since it was last written.
+        """
+        batches, last = len(self.reports.commits()), self.late.latest()
+        if last is None or last["meta"]["batches"] != batches:
+            self.late.commit(self.classified().where("is_late").drop("is_late"), meta={"batches": batches})
+        return self.late.read()
 
 
 def _month_of(ts) -> Column:
@@ -248,6 +223,7 @@ def watermarked_totals(spark: SparkSession, source: str, calendar: DataFrame, st
     sink = WatermarkedTotals(spark, state_root, calendar, close_months)
     stream = read_stream(spark, source, tables.MAKER_REPORT_SCHEMA, file_glob, files_per_batch)
     run_to_end(stream, sink.process, checkpoint)
+    sink.late_reports()
     return sink.read()
 
 
@@ -256,88 +232,67 @@ def stream_watermarked_totals(spark: SparkSession, root: str) -> DataFrame:
     source, only, digest = table_stream(spark, root, "maker_sales")
     work = job_folder(spark, f"stream_watermarked_totals/{digest}", fresh=False)
     return watermarked_totals(spark, source, tables.calendar(spark, root), f"{work}/state",
-                              f"{work}/checkpoint", file_glob=only)
+                              f"{work}/checkpoint", file_glob=only, files_per_batch=FILES_PER_BATCH)
 
 
 # ---------------------------------------------------------- state uploads
 
-_ORDER_COLS = ["_w_at", "_w_file", "_w_line"]
-
-
 class StateUploadMerge:
     """Merge streamed upload lines into the stored clean state table.
 
-    The stored table carries the ordering fields of the upload that set each
-    key (NULL for keys still holding report figures), so a line from a later
-    batch replaces a key only when it ranks above the stored winner: the
-    final table does not depend on how lines were split into batches.
+    Each batch sets aside its rejected lines and stores its winning line per key.
+    ``merge`` picks the winner among all batches and puts it into the stored
+    table, so the result doesn't depend on how lines were split into batches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame, calendar: DataFrame,
+    def __init__(self, spark: SparkSession, root: str, stored: VersionedTable, calendar: DataFrame,
                  prices: DataFrame):
-        self.spark = spark
         self.calendar = calendar
         self.prices = prices
-        self.table = VersionedTable(spark, f"{root}/state_fact")
+        self.stored = stored
         self.quarantine = VersionedTable(spark, f"{root}/quarantine")
-        if not self.table.exists():
-            initial = base.select(*tables.CLEAN_STATE_SCHEMA.fieldNames(),
-                                  *[F.lit(None).cast(t).alias(c) for c, t in
-                                    zip(_ORDER_COLS, ["timestamp", "string", "int"])])
-            self.table.commit(initial, meta={"batch_id": -1}, version=0)
+        self.winners = VersionedTable(
+            spark, f"{root}/winning_lines",
+            schema="date date, vehicle_category string, state string, upload_id long, "
+                   f"{EV} long, total_vehicles_sold long, uploaded_at timestamp, file_name string, line_no int")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if batch_id in committed_batches(self.table):
+        if batch_id in committed_batches(self.winners):
             return
         flagged = uploads.flag_upload_lines(batch, self.calendar, self.prices)
-        self.quarantine.commit(uploads.rejected_lines(flagged), meta={"batch_id": batch_id},
-                               version=version)
-        winners = uploads.winning_lines(uploads.parsed_lines(flagged))
-        stored = self.table.read(previous_version(self.table, version))
-        w = winners.select(*uploads.KEYS,
-                           F.struct(F.col("uploaded_at").alias("a"), F.col("file_name").alias("f"),
-                                    F.col("line_no").alias("l")).alias("_new_order"),
-                           F.col(EV).alias("_n_ev"),
-                           F.col("total_vehicles_sold").alias("_n_total"))
-        j = stored.join(w, uploads.KEYS, "full")
-        old_order = F.when(F.col("_w_at").isNotNull(),
-                           F.struct(F.col("_w_at").alias("a"), F.col("_w_file").alias("f"),
-                                    F.col("_w_line").alias("l")))
-        take = F.col("_new_order").isNotNull() & (old_order.isNull()
-                                                  | (F.col("_new_order") > old_order))
-        merged = j.select(
-            *uploads.KEYS,
-            F.when(take, F.col("_n_ev")).otherwise(F.col(EV)).alias(EV),
-            F.when(take, F.col("_n_total")).otherwise(F.col("total_vehicles_sold"))
-            .alias("total_vehicles_sold"),
-            F.when(take, F.lit(1).cast("long")).otherwise(F.col("reports")).alias("reports"),
-            F.when(take, F.col("_new_order.a")).otherwise(F.col("last_reported_at"))
-            .alias("last_reported_at"),
-            F.when(take, F.col("_new_order.a")).otherwise(F.col("_w_at")).alias("_w_at"),
-            F.when(take, F.col("_new_order.f")).otherwise(F.col("_w_file")).alias("_w_file"),
-            F.when(take, F.col("_new_order.l")).otherwise(F.col("_w_line")).alias("_w_line"))
-        self.table.commit(merged, meta={"batch_id": batch_id}, version=version)
+        self.quarantine.commit(uploads.rejected_lines(flagged), meta={"batch_id": batch_id}, version=batch_id)
+        self.winners.commit(uploads.winning_lines(uploads.parsed_lines(flagged)), meta={"batch_id": batch_id},
+                            version=batch_id)
 
-    def read(self) -> DataFrame:
-        return self.table.read().select(*tables.CLEAN_STATE_SCHEMA.fieldNames())
+    def merge(self) -> DataFrame:
+        """The stored table with all uploads in it; commits it unless its last version has them."""
+        mark = [self.winners.root, len(self.winners.commits())]
+        columns = tables.CLEAN_STATE_SCHEMA.fieldNames()
+        if self.stored.latest()["meta"].get("merged_uploads") != mark:
+            merged = uploads.merge_uploads(self.stored.read(), uploads.winning_lines(committed_rows(self.winners)))
+            self.stored.commit(merged.select(*columns).hint("rebalance", "date"), meta={"merged_uploads": mark})
+        return self.stored.read().select(*columns)
 
 
-def state_upload_stream(spark: SparkSession, source: str, base: DataFrame, calendar: DataFrame,
+def state_upload_stream(spark: SparkSession, source: str, stored: VersionedTable, calendar: DataFrame,
                         prices: DataFrame, state_root: str, checkpoint: str,
                         file_glob: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
-    sink = StateUploadMerge(spark, state_root, base, calendar, prices)
+    """Run the upload stream over ``source`` to the end; return the merged table."""
+    sink = StateUploadMerge(spark, state_root, stored, calendar, prices)
     stream = read_stream(spark, source, tables.UPLOAD_LINE_SCHEMA, file_glob, files_per_batch)
     run_to_end(stream, sink.process, checkpoint)
-    return sink.read()
+    return sink.merge()
 
 
 def stream_state_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """Upload lines of ``root`` streamed into the clean state fact."""
-    from evlens.plans.inputs import state_fact
+    """Upload lines of ``root`` streamed into the stored clean state fact.
+
+    The fact is loaded from the state reports if that hasn't been done yet.
+    """
+    from evlens.plans import loads
     source, only, digest = table_stream(spark, root, "state_upload")
     work = job_folder(spark, f"stream_state_uploads/{digest}", fresh=False)
-    return state_upload_stream(spark, source, state_fact(spark, root, with_calendar=False),
-                               tables.calendar(spark, root), tables.prices(spark, root),
-                               f"{work}/state", f"{work}/checkpoint", file_glob=only)
+    return state_upload_stream(spark, source, loads.stored_state_fact(spark, root), tables.calendar(spark, root),
+                               tables.prices(spark, root), f"{work}/state", f"{work}/checkpoint", file_glob=only,
+                               files_per_batch=FILES_PER_BATCH)

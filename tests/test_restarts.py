@@ -15,6 +15,7 @@ from evlens.operators import clean, uploads
 from evlens.operators.incremental import IncrementalMakerTable
 from evlens.plans.inputs import maker_fact, state_fact
 from evlens.sources import tables
+from evlens.sources.store import VersionedTable
 from evlens.streaming import jobs as streams
 
 
@@ -97,7 +98,8 @@ def test_watermark_split_matches_single_batch(spark, sample, tmp_path):
     one.process(raw, 0)
     files = split_by_arrival(raw, "reported_at", str(tmp_path / "parts"), 4)
     many = streams.WatermarkedTotals(spark, str(tmp_path / "many"), cal)
-    for i, f in enumerate(files):
+    # Out of order: a later batch with earlier arrivals must revise what came before it.
+    for i, f in enumerate([files[2], files[0], files[3], files[1]]):
         many.process(spark.read.schema(tables.MAKER_REPORT_SCHEMA).parquet(f), i)
     assert bag(many.read()) == bag(one.read())
     totals = many.read().agg(F.sum("on_time_reports") + F.sum("late_reports")).first()[0]
@@ -112,7 +114,9 @@ def test_upload_stream_matches_batch_upsert(spark, sample, tmp_path):
     cal, prices = tables.calendar(spark, sample), tables.prices(spark, sample)
     base = state_fact(spark, sample, with_calendar=False)
     files = split_by_arrival(lines, "uploaded_at", str(tmp_path / "parts"), 5)
-    sink = streams.StateUploadMerge(spark, str(tmp_path / "merge"), base, cal, prices)
+    stored = VersionedTable(spark, str(tmp_path / "fact"), tables.CLEAN_STATE_SCHEMA, ["date"])
+    stored.commit(base.select(*tables.CLEAN_STATE_SCHEMA.fieldNames()))
+    sink = streams.StateUploadMerge(spark, str(tmp_path / "merge"), stored, cal, prices)
     # Feed the files out of order: the winner must not depend on arrival.
     for i, f in enumerate([files[3], files[0], files[4], files[1], files[2], files[0]]):
         sink.process(spark.read.schema(tables.UPLOAD_LINE_SCHEMA).parquet(f), i)
@@ -120,7 +124,9 @@ def test_upload_stream_matches_batch_upsert(spark, sample, tmp_path):
         uploads.flag_upload_lines(lines, cal, prices)))
     expected = uploads.merge_uploads(base, winners)
     cols = tables.CLEAN_STATE_SCHEMA.fieldNames()
-    assert bag(sink.read().select(*cols)) == bag(expected.select(*cols))
+    assert bag(sink.merge()) == bag(expected.select(*cols))
+    versions = len(stored.commits())
+    assert bag(sink.merge()) == bag(stored.read().select(*cols)) and len(stored.commits()) == versions
 
 
 def test_id_ledger_splits_a_busy_month_and_keeps_every_id(spark, tmp_path):
