@@ -40,29 +40,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
                      .unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "links")
 
 
-def linked_groups(members: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Groups of nodes joined by verified links between members of a bucket.
+def linked_groups(members: DataFrame, bits_apart: int, fingerprint: str = "node",
+                  verified: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> DataFrame:
+    """Groups of nodes joined by links between members of a bucket.
 
-    ``members``: (bucket, node), each pair once; nodes that may be linked share
-    a bucket. ``verified`` takes pairs (a, b) and returns those that are links.
-    Returns (node, component) for all nodes that have a link.
+    ``members``: (bucket, node) and, unless the nodes are fingerprints themselves,
+    a column ``fingerprint``; each pair once. Nodes that may be linked share a
+    bucket. Two of them are candidates if their fingerprints differ in at most
+    ``bits_apart`` bits. ``verified`` takes candidates (a, b) and returns those
+    that are links. Returns (node, component) for all nodes that have a link.
 
     First every member is tried against the smallest one of its bucket. Then
-    only members that lie in different groups so far are paired. This finds the
-    same groups as trying all pairs.
+    only members that lie in different groups so far are compared. This finds the
+    same groups as trying all pairs. Bits are counted inside the join, so that
+    pairs which are too far apart are never written out.
     """
     whole = Window.partitionBy("bucket")
-    shared = kept(members.select("bucket", "node", F.min("node").over(whole).alias("first"),
-                                 F.max("node").over(whole).alias("last")).where("first < last").drop("last"), "shared_buckets")
-    to_first = verified(shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b"))
-                        .distinct())
+    signed = members.select("bucket", "node", *({fingerprint} - {"node"}))
+    first_print = F.min("node") if fingerprint == "node" else F.min_by(fingerprint, "node")
+    shared = kept(signed.withColumns({"first": F.min("node").over(whole), "last": F.max("node").over(whole),
+                                      "first_print": first_print.over(whole)})
+                  .where("first < last").drop("last"), "shared_buckets")
+    near_first = F.bit_count(F.col(fingerprint).bitwiseXOR(F.col("first_print"))) <= bits_apart
+    to_first = verified(shared.where((F.col("node") != F.col("first")) & near_first)
+                        .select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
     links = kept(to_first.select("a", "b"), "first_links")
     groups = connected_components(links)
-    placed = (shared.select("bucket", "node").join(groups, "node", "left")
-              .select("bucket", "node", F.coalesce("component", "node").alias("component")))
+    placed = (shared.drop("first", "first_print").join(groups, "node", "left")
+              .withColumn("component", F.coalesce("component", "node")))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     placed = kept(placed.join(mixed.select("bucket"), "bucket"), "mixed_buckets")
     left, right = placed.alias("l"), placed.alias("r")
-    across = left.join(right, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") < F.col("r.component")))
+    across = left.join(right, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") < F.col("r.component"))
+                       & (F.bit_count(F.col(f"l.{fingerprint}").bitwiseXOR(F.col(f"r.{fingerprint}"))) <= bits_apart))
     more = verified(across.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct())
     return connected_components(links.unionByName(more.select("a", "b")))

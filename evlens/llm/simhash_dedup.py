@@ -123,8 +123,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, id_col: str = "doc_id", tex
 
         return run
 
-    groups = linked_groups(map_columns(firsts.select("node"), keys, "bucket long, node long"),
-                           lambda pairs: pairs.where("bit_count(a ^ b) <= 4"))
+    groups = linked_groups(map_columns(firsts.select("node"), keys, "bucket long, node long"), bits_apart=4)
     named = firsts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     of_print = named.join(names, "component").select("node", "component_id")
