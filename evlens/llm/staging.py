@@ -54,6 +54,15 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keyed_rows(df: DataFrame) -> DataFrame:
+    """Store ``df`` as (row, row_id): a struct of all columns, and a number of its own for each row.
+
+    Identifiers in the data may be missing or shared; ``row_id`` never is, and being
+    stored it stays the same however often the table is read.
+    """
+    return kept(df.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id")), "keyed_rows")
+
+
 def map_columns(df: DataFrame, make: Callable[[], Callable[..., dict]], schema: str) -> DataFrame:
     """Apply Python to the columns of ``df``, a few rows at a time.
 

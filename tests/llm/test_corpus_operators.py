@@ -106,6 +106,15 @@ def test_repeated_lines_go(docs, nothing):
     assert line_dedup.dedupe_lines(nothing).count() == 0
 
 
+def test_lines_stay_in_documents_that_share_an_identifier(spark):
+    other = "nothing in this sentence was ever said anywhere else before today"
+    for shared in (None, 7):
+        rows = spark.createDataFrame([(1, LINE), (shared, f"{LINE}\nfirst"), (shared, f"{other}\nsecond")],
+                                     "doc_id long, text string")
+        texts = [r["row"]["text"] for r in line_dedup.dedupe_lines(rows).collect()]
+        assert f"{other}\nsecond" in texts and sum(LINE in text for text in texts) == 1
+
+
 def test_fingerprints_of_edits(docs, nothing):
     found = order_minhash.fingerprint_edits(docs, ranges=3).collect()
     texts = sorted(((r["doc_id"], r["text"] or "") for r in docs.collect()), reverse=True)
