@@ -6,7 +6,8 @@ result. All stages but the last return the columns of ``documents``:
 1. toxic documents go;
 2. documents in no language known from the corpus go;
 3. lines that nearly repeat a line elsewhere are removed from the texts;
-4. of each group of near-duplicate documents, the one with the smallest id stays;
+4. of each group of near-duplicate documents, the one with the smallest id stays
+   (one without an id only if none in its group has any);
 5. the rest is tokenised and packed into sequences.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from evlens.llm import language_id, line_dedup, packing, simhash_dedup, toxicity
 from evlens.llm.queries import toxicity_chain
-from evlens.llm.staging import documents, kept
+from evlens.llm.staging import documents, keyed_rows, kept
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +41,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with similar SimHash fingerprints."""
-    groups = simhash_dedup.near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    rows = keyed_rows(docs)
+    groups = simhash_dedup.near_duplicates(rows.select("row_id", "row.text"), id_col="row_id")
+    named = rows.select("row_id", "row.doc_id").join(groups.select(F.col("doc_id").alias("row_id"), "component_id"), "row_id")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("first"))
+    return rows.join(first.select("first.row_id"), "row_id", "left_semi").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
