@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from evlens.llm import (exact_dedup, hmm, language_id, line_dedup, order_minhash, packing, sharding, simhash_dedup,
                         toxicity)
 from evlens.llm.bpe import ByteBPE, tokenizer_text
@@ -65,6 +66,13 @@ def test_simhash_groups(docs, nothing):
     assert simhash_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    other = "nothing in this sentence was ever said anywhere else before today"
+    rows = [(None, other), (None, LINE), (4, LINE), (3, LINE), (None, "one more text that stands alone here")]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {tuple(row) for row in left.collect()} == {rows[0], rows[3], rows[4]} and left.count() == 3
+
+
 def test_golay_keys_meet_within_four_bits():
     draw = np.random.default_rng(5)
     prints = draw.integers(-2**63, 2**63 - 1, 200)
@@ -106,6 +114,20 @@ def test_repeated_lines_go(docs, nothing):
     assert line_dedup.dedupe_lines(nothing).count() == 0
 
 
+def test_lines_with_changed_words_go(spark):
+    draw = np.random.default_rng(8)
+    texts = []
+    for n, changed in ((10, 1), (20, 1), (20, 2), (100, 8), (300, 30)) * 4:  # invented words of six letters
+        words = ["".join(draw.choice(list("abcdefghijklmnop"), 6)) for _ in range(n)]
+        texts.append(" ".join(words))
+        for at in draw.choice(n, changed, False):
+            words[at] = "zzzzzz"
+        texts.append(" ".join(words))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["row"]["doc_id"]: r["dropped"] for r in line_dedup.dedupe_lines(rows).collect()}
+    assert found == {i: i % 2 for i in range(len(texts))}
+
+
 def test_lines_stay_in_documents_that_share_an_identifier(spark):
     other = "nothing in this sentence was ever said anywhere else before today"
     for shared in (None, 7):
