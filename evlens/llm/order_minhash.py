@@ -1,7 +1,7 @@
 """Document fingerprints by Order MinHash, sensitive to edit distance.
 
 A text's k-mers (runs of words) are numbered by occurrence, so that repeats
-count. Their hashes fall into ``SLOTS`` classes; in each class the two smallest
+count. For each of ``SLOTS`` slots all of them are hashed anew; the two smallest
 are selected, put in the order in which they stand in the text and hashed
 together. Two texts agree in a slot if they share both k-mers in the same order,
 which moved, inserted or deleted passages make less likely.
@@ -21,8 +21,13 @@ def _hash(value: Column) -> Column:
     return F.shiftright(value, 28)
 
 
+def _bind(value: Column, use) -> Column:
+    """``use`` applied to ``value``, which is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), lambda known: use(known)), 0)
+
+
 def with_fingerprint(df: DataFrame, text: str, name: str, k: int = 2) -> DataFrame:
-    """Add ``name``: the used slots of ``text``, each a long of slot number and 32-bit hash.
+    """Add ``name``: the slots of ``text``, each a long of slot number and 32-bit hash.
 
     Every step is linear in the text or a sort of its hashes. A text shorter than
     ``k`` words is one k-mer.
@@ -41,34 +46,38 @@ def with_fingerprint(df: DataFrame, text: str, name: str, k: int = 2) -> DataFra
     def runs(starts: str) -> Column:
         return F.sequence(F.lit(0), F.size(starts) - 2)
 
-    def pair(at: Column, end: Column) -> Column:
-        """Slot and hash of the two smallest values of a class, in text order."""
-        one, two = F.get("_kmers", at), F.when(at + 1 < end, F.get("_kmers", at + 1)).otherwise(F.get("_kmers", at))
+    def pair(slot: Column, one: Column, two: Column) -> Column:
+        """Slot and hash of two selected k-mers, in text order."""
         ahead = one.bitwiseAND(place) <= two.bitwiseAND(place)
         both = F.xxhash64(F.when(ahead, _hash(one)).otherwise(_hash(two)), F.when(ahead, _hash(two)).otherwise(_hash(one)))
-        return F.shiftleft(F.shiftrightunsigned(one, 58), 32).bitwiseOR(F.shiftrightunsigned(both, 32))
+        return F.shiftleft(slot.cast("long"), 32).bitwiseOR(F.shiftrightunsigned(both, 32))
+
+    def select(slot: Column, kmers: Column) -> Column:
+        """The slot's two smallest k-mers of the whole text; a single one counts twice."""
+        hashed = F.transform(kmers, lambda v: packed(F.xxhash64(_hash(v), slot), v.bitwiseAND(place)))
+        return _bind(hashed, lambda values: _bind(F.array_min(values), lambda one: _bind(
+            F.coalesce(F.array_min(F.filter(values, lambda v: v != one)), one), lambda two: pair(slot, one, two))))
 
     df = df.withColumn("_words", F.split(text, " "))
     last = F.greatest(F.size("_words") - k, F.lit(0))
     df = df.withColumn("_kmers", F.sort_array(F.transform(F.sequence(F.lit(0), last), lambda i: packed(
         F.xxhash64(*[F.get("_words", i + j) for j in range(k)]), i)))).drop("_words")
     df = df.withColumn("_starts", changes("_kmers", _hash))
-    df = df.withColumn("_kmers", F.sort_array(F.flatten(F.transform(runs("_starts"), lambda r: F.transform(
+    df = df.withColumn("_kmers", F.flatten(F.transform(runs("_starts"), lambda r: F.transform(
         F.sequence(F.get("_starts", r), F.get("_starts", r + 1) - 1), lambda i: packed(
-            F.xxhash64(_hash(F.get("_kmers", i)), i - F.get("_starts", r)), F.get("_kmers", i).bitwiseAND(place)))))))
-    df = df.withColumn("_starts", changes("_kmers", lambda value: F.shiftright(value, 58)))
-    return df.withColumn(name, F.transform(runs("_starts"), lambda r: pair(
-        F.get("_starts", r), F.get("_starts", r + 1)))).drop("_kmers", "_starts")
+            F.xxhash64(_hash(F.get("_kmers", i)), i - F.get("_starts", r)), F.get("_kmers", i).bitwiseAND(place))))))
+    return df.withColumn(name, _bind(F.col("_kmers"), lambda kmers: F.transform(
+        F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda slot: select(slot, kmers)))).drop("_kmers", "_starts")
 
 
 def likeness(one: str, other: str) -> Column:
-    """The share of the slots used by either fingerprint in which both agree."""
+    """The share of the slots in which both fingerprints agree."""
     slots = F.array_union(F.transform(one, lambda v: F.shiftright(v, 32)), F.transform(other, lambda v: F.shiftright(v, 32)))
     return F.size(F.array_intersect(one, other)) / F.size(slots)
 
 
 def as_text(fingerprint: str) -> Column:
-    """Ten hex digits for each used slot."""
+    """Ten hex digits for each slot."""
     return F.lower(F.array_join(F.transform(fingerprint, lambda v: F.lpad(F.hex(v), 10, "0")), ""))
 
 

@@ -150,6 +150,17 @@ def test_fingerprints_of_edits(docs, nothing):
     assert order_minhash.fingerprint_edits(nothing).count() == 0
 
 
+def test_fingerprints_tell_swapped_halves(spark):
+    rows = []
+    for i in range(40):  # invented texts of twenty words
+        words = [f"w{i}x{j}" for j in range(20)]
+        rows.append((" ".join(words), " ".join(words[10:] + words[:10])))
+    texts = spark.createDataFrame(rows, "one string, other string")
+    prints = order_minhash.with_fingerprint(order_minhash.with_fingerprint(texts, "one", "a"), "other", "b")
+    near = [r[0] for r in prints.select(order_minhash.likeness("a", "b")).collect()]
+    assert 0.3 < sum(near) / len(near) < 0.5
+
+
 def test_languages(spark, docs, nothing):
     samples = {"en": "the house and the garden with this thing", "de": "das haus und der garten mit diesem ding"}
     learned = language_id.language_identifier(spark.createDataFrame([(t, lang) for lang, t in samples.items()],
