@@ -128,6 +128,12 @@ def test_lines_with_changed_words_go(spark):
     assert found == {i: i % 2 for i in range(len(texts))}
 
 
+def test_lines_at_the_limit_go(spark):
+    one = "alpha bravo carol delta eagle frost grape hotelind"  # fifty letters
+    rows = spark.createDataFrame([(1, one), (2, one[:40] + "0123456789")], "doc_id long, text string")
+    assert sorted(r["dropped"] for r in line_dedup.dedupe_lines(rows).collect()) == [0, 1]
+
+
 def test_lines_stay_in_documents_that_share_an_identifier(spark):
     other = "nothing in this sentence was ever said anywhere else before today"
     for shared in (None, 7):
