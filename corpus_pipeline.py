@@ -28,9 +28,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told from the profiles of the corpus."""
+    """Documents that have something in common with a language profile of the corpus.
+
+    Texts without letters and texts in a script that no profile knows have score 0.
+    """
     identify = language_id.language_identifier(docs)
-    return docs.where(identify("text")["lang_pred"] != language_id.UNKNOWN)
+    return docs.where(identify("text")["score"] > 0)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

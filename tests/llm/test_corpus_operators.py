@@ -176,6 +176,12 @@ def test_languages(spark, docs, nothing):
     assert docs.select(language_id.language_identifier(nothing)("text")).count() == len(TEXTS) + 1
 
 
+def test_documents_in_unknown_scripts_go(spark):
+    rows = [("the house and the garden with this thing", "en"), ("το σπίτι και ο κήπος", None), ("12 !", None)]
+    left = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "text string, lang string"), "")
+    assert [row["lang"] for row in left.collect()] == ["en"]
+
+
 def test_toxicity_chain(spark, nothing):
     # invented sentences; "vile" stands for an insult
     rows = [(f"sentence {i} about {'vile ' * (i % 4 == 0)}weather", i % 2, int(i % 4 == 0)) for i in range(400)]
