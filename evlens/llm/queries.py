@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evlens.llm import (bpe, exact_dedup, hmm, language_id, line_dedup, order_minhash, packing, sharding,
-                        simhash_dedup, toxicity)
+from evlens.llm import (bpe, decontamination, exact_dedup, hmm, language_id, lexical_search, line_dedup, order_minhash,
+                        packing, sharding, simhash_dedup, toxicity)
 from evlens.llm.staging import documents
 
 
@@ -85,3 +85,21 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def deduped_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the lines that remain after near-duplicates are removed."""
     return line_dedup.dedupe_lines(documents(spark, root)).select("row.doc_id", "row.text", "dropped")
+
+
+def benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ``benchmark`` table of an input folder."""
+    return spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
+
+
+def documents_by_item(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(documents(spark, root), benchmark_items(spark, root))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold ten successive words of a benchmark item, and how many of their words do."""
+    return decontamination.find_items(documents(spark, root), benchmark_items(spark, root)).select(
+        "doc_id", F.col("n_words").cast("long"), F.col("n_hit").cast("long"),
+        F.size("item_ids").cast("long").alias("n_items"), F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
