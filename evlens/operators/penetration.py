@@ -150,3 +150,36 @@ def trend_fit(df: DataFrame, min_years: int = 3) -> DataFrame:
         F.when(F.array_min(F.col("_p.y")) != F.array_max(F.col("_p.y")),
                F.col("_sxy") * F.col("_sxy") / (F.col("_sxx") * F.col("_syy")))
         .alias("r2"))
+
+
+def change_drivers(df: DataFrame, start: int = 2022, end: int = 2024) -> DataFrame:
+    """What each category and state added to the change of national penetration, in points.
+
+    A state's ``rate_effect`` is its change of penetration times its average share of all
+    vehicles sold; its ``mix_effect`` is its change of share times how far its penetration lies
+    from the national one, on average over both years. Together they add up to the national change.
+    A state without vehicles in one of the years has share 0 and an unchanged rate there.
+    Without any vehicles in one of the years there is no national change, and no rows.
+    """
+    year = F.col("fiscal_year")
+    cells = df.where(year.isin(start, end)).groupBy("vehicle_category", "state").agg(*[
+        F.coalesce(F.sum(F.when(year == y, F.col(measure))), F.lit(0)).alias(f"{name}_{when}")
+        for when, y in (("start", start), ("end", end)) for name, measure in (("ev", EV), ("total", TOTAL))])
+    nation = cells.agg(F.struct(*[F.sum(c).alias(c) for c in ("ev_start", "total_start", "ev_end", "total_end")])).scalar()
+    known = cells.where("total_start > 0 OR total_end > 0").withColumn("nation", nation).where(
+        "nation.total_start > 0 AND nation.total_end > 0")
+
+    def percent(ev: str, total: str) -> Column:
+        return F.lit(100.0) * F.col(ev) / F.when(F.col(total) > 0, F.col(total))
+
+    rates = known.select(
+        "vehicle_category", "state", *[part for when in ("start", "end") for part in (
+            percent(f"ev_{when}", f"total_{when}").alias(f"{when}_rate"),
+            (F.col(f"total_{when}") / F.col(f"nation.total_{when}")).alias(f"w_{when}"),
+            percent(f"nation.ev_{when}", f"nation.total_{when}").alias(f"nation_{when}"))])
+    r_start, r_end = F.coalesce("start_rate", "end_rate"), F.coalesce("end_rate", "start_rate")
+    w_start, w_end = F.col("w_start"), F.col("w_end")
+    return rates.select(
+        "vehicle_category", "state", "start_rate", "end_rate",
+        ((r_end - r_start) * (w_start + w_end) / 2).alias("rate_effect"),
+        ((w_end - w_start) * (r_start + r_end - F.col("nation_start") - F.col("nation_end")) / 2).alias("mix_effect"))

@@ -47,7 +47,7 @@ def unmatched_values(spark: SparkSession, left: DataFrame, right: DataFrame,
 
 
 def column_conformance(tables: dict[str, DataFrame], column: str) -> DataFrame:
-    """Per table: the column's declared type, longest value and NULL rows."""
+    """Per table: the column's type, longest value and NULL rows."""
     parts = []
     for name, df in tables.items():
         dtype = df.schema[column].dataType.simpleString()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from evlens.functions.keys import python_name_key
 from evlens.functions.metrics import scaled_label
-from evlens.operators import (forecast, growth, penetration, ranking, reports,
+from evlens.operators import (forecast, gaps, growth, penetration, ranking, reports,
                               revenue, sketches)
 from evlens.operators.ranking import restrict
 from evlens.plans.inputs import maker_fact, state_fact
@@ -348,3 +348,16 @@ def approx_heavy_makers(spark: SparkSession, root: str, threshold: float = 0.10)
 def seasonal_sales_forecast(spark: SparkSession, root: str, horizon: int = 12) -> DataFrame:
     """Monthly EV forecast per category for the next twelve months."""
     return forecast.seasonal_forecast(maker_fact(spark, root, with_calendar=False), horizon)
+
+
+# -------------------------------------------------- what drives adoption
+
+def penetration_change_drivers(spark: SparkSession, root: str, start: int = 2022, end: int = 2024) -> DataFrame:
+    """What each category and state added to the change of national EV penetration."""
+    return penetration.change_drivers(state_fact(spark, root, years=(start, end)), start, end)
+
+
+def estimate_missing_state_months(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's monthly figures with estimates for missing and for reported months."""
+    return gaps.estimate_months(state_fact(spark, root, with_calendar=False), tables.calendar(spark, root)).select(
+        "date", "vehicle_category", "state", EV, "total_vehicles_sold", "estimated_ev", "estimated_total")

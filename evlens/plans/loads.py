@@ -7,11 +7,14 @@ input folder, through the versioned store (atomic replace, commit log).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evlens.functions.metrics import scaled_label
-from evlens.operators import clean, quality, sketches, uploads
+from evlens.operators import clean, quality, revisions, sketches, uploads
+from evlens.operators.dashboard import dashboard_cube
 from evlens.operators.incremental import IncrementalMakerTable
 from evlens.plans.analysis import state_sales_projection_frame
 from evlens.plans.inputs import maker_fact, state_fact
@@ -21,7 +24,7 @@ from evlens.sources import tables
 from evlens.sources.calendar import calendar_differences, fiscal_calendar
 from evlens.sources.catalog import replace_named_table
 from evlens.sources.csv_io import read_sales_csv, write_sales_csv
-from evlens.sources.store import VersionedTable
+from evlens.sources.store import VersionedTable, save_result
 from evlens.streaming.jobs import table_stream
 
 MAKER_COLUMNS = tables.CLEAN_MAKER_SCHEMA.fieldNames()
@@ -52,10 +55,14 @@ def load_state_reports(spark: SparkSession, root: str) -> DataFrame:
     _table(spark, root, "state_quarantine").commit(clean.rejected(flagged))
     fact = clean.clean_state_fact(flagged).select(*STATE_COLUMNS)
     store = _table(spark, root, "clean_state_fact", tables.CLEAN_STATE_SCHEMA, ["date"])
-    version = store.commit(fact.hint("rebalance", "date"))
+    version = store.commit(fact.hint("rebalance", "date"), meta={"input": _state_input(spark, root)})
     return store.read(version).select(*STATE_COLUMNS)
 
 
+def _state_input(spark: SparkSession, root: str) -> str:
+    return tables.table_digest(spark, root, "state_sales", "dim_month")
+
+
 def incremental_maker_load(spark: SparkSession, root: str, reports_per_run: int = 100_000_000,
                            store_root: str | None = None) -> DataFrame:
     """Catch up the clean maker fact with the reports that arrived since the last call.
@@ -148,26 +155,57 @@ def parse_state_uploads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_state_fact(spark: SparkSession, root: str) -> VersionedTable:
-    """The stored clean state table, created by the state load when absent."""
+    """The stored clean state table; loaded anew when reports have arrived since its last load."""
     store = _table(spark, root, "clean_state_fact", tables.CLEAN_STATE_SCHEMA, ["date"])
-    if not store.exists():
+    last = store.latest()
+    if last is None or last["meta"].get("input") != _state_input(spark, root):
         load_state_reports(spark, root)
     return store
 
 
+def merged_state_fact(spark: SparkSession, root: str) -> VersionedTable:
+    """The stored state table with uploads merged in.
+
+    It is kept apart from the clean state fact, which holds what was reported: analyses of
+    reports aren't changed by uploads, and a merge always starts from the reports.
+    """
+    return _table(spark, root, "merged_state_fact", tables.CLEAN_STATE_SCHEMA, ["date"])
+
+
 def upsert_state_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the winning upload per key into the stored clean state table.
+    """Merge the winning upload per key into the state figures and store the merged table.
 
-    The stored table is the latest committed version (created by the state
-    load when absent); the merged table is committed as its next version.
-    Merging is idempotent, so a rerun after a stop gives the same table.
+    It starts from the clean state fact, so that reports which came in since the last merge are
+    in it, and a rerun gives the same table. Nothing is written if neither reports nor
+    uploads have changed.
     """
-    store = stored_state_fact(spark, root)
-    stored = store.read().select(*STATE_COLUMNS)
-    winners = uploads.winning_lines(uploads.parsed_lines(_flagged_uploads(spark, root)))
-    merged = uploads.merge_uploads(stored, winners).select(*STATE_COLUMNS)
-    version = store.commit(merged.hint("rebalance", "date"))
-    return store.read(version).select(*STATE_COLUMNS)
+    merged = merged_state_fact(spark, root)
+    mark = tables.table_digest(spark, root, "state_sales", "state_upload", "dim_month", "unit_prices")
+    last = merged.latest()
+    if last is None or last["meta"].get("input") != mark:
+        stored = stored_state_fact(spark, root).read().select(*STATE_COLUMNS)
+        winners = uploads.winning_lines(parse_state_uploads(spark, root))
+        rows = uploads.merge_uploads(stored, winners).select(*STATE_COLUMNS)
+        merged.commit(rows.hint("rebalance", "date"), meta={"input": mark})
+    return merged.read().select(*STATE_COLUMNS)
+
+
+def publish_dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's measures for every period, category and state, from reports and uploads.
+
+    The cube is stored as a table, which each run replaces whole.
+    """
+    fact = clean.attach_calendar(upsert_state_uploads(spark, root), tables.calendar(spark, root))
+    return save_result(dashboard_cube(fact, tables.prices(spark, root)), f"{warehouse(spark, root)}/dashboard_cube")
+
+
+def revised_state_figures(spark: SparkSession, root: str, published: datetime = datetime(2024, 6, 30),
+                          last_year: int = 2024) -> DataFrame:
+    """Yearly state figures that differ from those published, because reports or uploads came later."""
+    calendar = tables.calendar(spark, root)
+    valid = clean.flag_state_reports(tables.state_reports(spark, root), calendar).where("reason IS NULL")
+    figures = revisions.figures_at(valid, uploads.parsed_lines(_flagged_uploads(spark, root)), published)
+    return revisions.revised_figures(figures, calendar, last_year)
 
 
 def superseded_upload_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -224,11 +262,9 @@ def unmatched_categories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_conformance(spark: SparkSession, root: str) -> DataFrame:
-    """Type, longest value and NULL rows of vehicle_category per raw table."""
-    return quality.column_conformance({
-        "maker_sales": tables.maker_reports(spark, root),
-        "state_sales": tables.state_reports(spark, root),
-        "state_upload": tables.upload_lines(spark, root)}, "vehicle_category")
+    """Type, longest value and NULL rows of vehicle_category per raw table, as its files have it."""
+    return quality.column_conformance({name: tables.stored_table(spark, root, name) for name in (
+        "maker_sales", "state_sales", "state_upload")}, "vehicle_category")
 
 
 def key_profile(spark: SparkSession, root: str) -> DataFrame:

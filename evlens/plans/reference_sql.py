@@ -785,6 +785,77 @@ FROM l GROUP BY 1, 2
 """
 
 
+PUBLISH_DASHBOARD_CUBE = CLEAN_FACTS + f"""
+, merged AS ({UPSERT_STATE_UPLOADS[len(CLEAN_FACTS):]}),
+m AS (SELECT d.fiscal_year, d.quarter, m.vehicle_category, m.state, m.electric_vehicles_sold AS ev,
+             m.total_vehicles_sold AS tot, m.electric_vehicles_sold * p.unit_price AS revenue
+      FROM merged m JOIN dim_month d USING (date) LEFT JOIN unit_prices p USING (vehicle_category)),
+c AS (SELECT fiscal_year, quarter, vehicle_category, state, sum(ev) AS ev, sum(tot) AS tot,
+             count(DISTINCT state) AS states, sum(revenue) AS revenue
+      FROM m GROUP BY GROUPING SETS (
+        (), (fiscal_year), (fiscal_year, quarter), (state), (fiscal_year, state),
+        (fiscal_year, quarter, state), (vehicle_category), (fiscal_year, vehicle_category),
+        (fiscal_year, quarter, vehicle_category), (vehicle_category, state),
+        (fiscal_year, vehicle_category, state), (fiscal_year, quarter, vehicle_category, state)))
+SELECT fiscal_year, quarter, vehicle_category, state, CAST(ev AS BIGINT) AS ev_sales,
+       CAST(tot AS BIGINT) AS total_sales, states, {_pct('ev', 'tot')} AS penetration_rate,
+       CAST(revenue AS BIGINT) AS revenue
+FROM c WHERE ev IS NOT NULL
+"""
+
+
+def _known(moment: str) -> str:
+    """The merged yearly figures from what had arrived by ``moment``."""
+    return f"""
+  SELECT d.fiscal_year, vehicle_category, state, sum(ev) AS ev, sum(tot) AS tot FROM (
+    SELECT date, vehicle_category, state, arg_max(electric_vehicles_sold, (uploaded_at, file_name, line_no)) AS ev,
+           arg_max(total_vehicles_sold, (uploaded_at, file_name, line_no)) AS tot
+    FROM parsed WHERE uploaded_at <= {moment} GROUP BY ALL
+    UNION ALL
+    SELECT date, vehicle_category, {_key('state')} AS state, sum(electric_vehicles_sold), sum(total_vehicles_sold)
+    FROM valid_state WHERE reported_at <= {moment} AND (date, vehicle_category, {_key('state')}) NOT IN
+      (SELECT (date, vehicle_category, state) FROM parsed WHERE uploaded_at <= {moment})
+    GROUP BY ALL) JOIN dim_month d USING (date)
+  WHERE d.fiscal_year <= 2024 GROUP BY ALL"""
+
+
+REVISED_STATE_FIGURES = CLEAN_FACTS + f"""
+, published AS ({_known("TIMESTAMP '2024-06-30 00:00:00'")}),
+current_figures AS ({_known("TIMESTAMP '9999-01-01 00:00:00'")}),
+late AS (
+  SELECT fiscal_year, vehicle_category, state, sum(r) AS reports, sum(u) AS uploads FROM (
+    SELECT date, vehicle_category, {_key('state')} AS state, 1 AS r, 0 AS u FROM valid_state
+    WHERE reported_at > TIMESTAMP '2024-06-30 00:00:00'
+    UNION ALL
+    SELECT date, vehicle_category, state, 0, 1 FROM parsed WHERE uploaded_at > TIMESTAMP '2024-06-30 00:00:00')
+  JOIN dim_month USING (date) GROUP BY ALL)
+SELECT c.fiscal_year, c.vehicle_category, c.state, CAST(p.ev AS BIGINT) AS published_ev,
+       CAST(c.ev AS BIGINT) AS current_ev, CAST(p.tot AS BIGINT) AS published_total,
+       CAST(c.tot AS BIGINT) AS current_total, {_pct('p.ev', 'p.tot')} AS published_rate,
+       {_pct('c.ev', 'c.tot')} AS current_rate, CAST(coalesce(l.reports, 0) AS BIGINT) AS late_reports,
+       CAST(coalesce(l.uploads, 0) AS BIGINT) AS late_uploads
+FROM current_figures c LEFT JOIN published p USING (fiscal_year, vehicle_category, state)
+LEFT JOIN late l USING (fiscal_year, vehicle_category, state)
+WHERE p.ev IS DISTINCT FROM c.ev OR p.tot IS DISTINCT FROM c.tot
+"""
+
+PENETRATION_CHANGE_DRIVERS = CLEAN_FACTS + """
+, y AS (SELECT vehicle_category, state, fiscal_year, sum(electric_vehicles_sold) AS ev,
+               sum(total_vehicles_sold) AS tot
+        FROM state_cal WHERE fiscal_year IN (2022, 2024) GROUP BY ALL),
+n AS (SELECT fiscal_year, 100e0 * sum(ev) / sum(tot) AS r, sum(tot) AS tot FROM y GROUP BY 1 HAVING sum(tot) > 0),
+s AS (SELECT y.vehicle_category, y.state, y.fiscal_year, 100e0 * y.ev / y.tot AS r, y.tot::DOUBLE / n.tot AS w
+      FROM y JOIN n USING (fiscal_year) WHERE y.tot > 0),
+b AS (SELECT vehicle_category, state, a.r AS r0, z.r AS r1, coalesce(a.w, 0) AS w0, coalesce(z.w, 0) AS w1
+      FROM (SELECT * FROM s WHERE fiscal_year = 2022) a
+      FULL JOIN (SELECT * FROM s WHERE fiscal_year = 2024) z USING (vehicle_category, state))
+SELECT vehicle_category, state, r0 AS start_rate, r1 AS end_rate,
+       (coalesce(r1, r0) - coalesce(r0, r1)) * (w0 + w1) / 2 AS rate_effect,
+       (w1 - w0) * (coalesce(r0, r1) + coalesce(r1, r0) - (SELECT sum(r) FROM n)) / 2 AS mix_effect
+FROM b WHERE (SELECT count(*) FROM n) = 2
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL, for the jobs whose result SQL can state."""
     names = [
@@ -808,7 +879,8 @@ def reference_queries() -> dict[str, str]:
         "upload_changes_vs_reports", "upload_file_manifest", "quarantine_summary",
         "build_fiscal_calendar", "audit_orphan_dates", "audit_orphan_category_months",
         "unmatched_categories", "column_conformance", "key_profile", "report_copy_audit",
-        "maker_name_variants", "report_latency",
+        "maker_name_variants", "report_latency", "publish_dashboard_cube", "revised_state_figures",
+        "penetration_change_drivers",
     ]
     g = globals()
     return {n: g[n.upper()] for n in names}

@@ -8,6 +8,8 @@ lets Parquet prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -90,6 +92,11 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one raw table with the types that its files have, whatever is declared."""
+    return spark.read.parquet(table_path(root, name))
+
+
 def calendar(spark: SparkSession, root: str) -> DataFrame:
     return scan_table(spark, root, "dim_month")
 
@@ -108,3 +115,13 @@ def state_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def upload_lines(spark: SparkSession, root: str) -> DataFrame:
     return scan_table(spark, root, "state_upload")
+
+
+def table_digest(spark: SparkSession, root: str, *names: str) -> str:
+    """A digest of the names, sizes and times of the tables' files; it changes when rows arrive."""
+    found = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+        found += [(name, f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files]
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:16]

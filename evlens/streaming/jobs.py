@@ -238,18 +238,20 @@ def stream_watermarked_totals(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------- state uploads
 
 class StateUploadMerge:
-    """Merge streamed upload lines into the stored clean state table.
+    """Merge streamed upload lines into the stored state figures.
 
     Each batch sets aside its rejected lines and stores its winning line per key.
-    ``merge`` picks the winner among all batches and puts it into the stored
-    table, so the result doesn't depend on how lines were split into batches.
+    ``merge`` picks the winner among all batches and puts it into the figures of
+    ``stored``, so the result doesn't depend on how lines were split into batches. It is kept in
+    ``merged``, or in ``stored`` itself if that isn't given.
     """
 
     def __init__(self, spark: SparkSession, root: str, stored: VersionedTable, calendar: DataFrame,
-                 prices: DataFrame):
+                 prices: DataFrame, merged: VersionedTable | None = None):
         self.calendar = calendar
         self.prices = prices
         self.stored = stored
+        self.merged = merged or stored
         self.quarantine = VersionedTable(spark, f"{root}/quarantine")
         self.winners = VersionedTable(
             spark, f"{root}/winning_lines",
@@ -265,34 +267,37 @@ class StateUploadMerge:
                             version=batch_id)
 
     def merge(self) -> DataFrame:
-        """The stored table with all uploads in it; commits it unless its last version has them."""
+        """The figures with all uploads in them; commits them unless the last version has them."""
         mark = [self.winners.root, len(self.winners.commits())]
+        if self.merged is not self.stored:
+            mark.append(self.stored.latest()["version"])
         columns = tables.CLEAN_STATE_SCHEMA.fieldNames()
-        if self.stored.latest()["meta"].get("merged_uploads") != mark:
-            merged = uploads.merge_uploads(self.stored.read(), uploads.winning_lines(committed_rows(self.winners)))
-            self.stored.commit(merged.select(*columns).hint("rebalance", "date"), meta={"merged_uploads": mark})
-        return self.stored.read().select(*columns)
+        last = self.merged.latest()
+        if last is None or last["meta"].get("merged_uploads") != mark:
+            rows = uploads.merge_uploads(self.stored.read(), uploads.winning_lines(committed_rows(self.winners)))
+            self.merged.commit(rows.select(*columns).hint("rebalance", "date"), meta={"merged_uploads": mark})
+        return self.merged.read().select(*columns)
 
 
 def state_upload_stream(spark: SparkSession, source: str, stored: VersionedTable, calendar: DataFrame,
                         prices: DataFrame, state_root: str, checkpoint: str,
-                        file_glob: str | None = None,
-                        files_per_batch: int | None = None) -> DataFrame:
+                        file_glob: str | None = None, files_per_batch: int | None = None,
+                        merged: VersionedTable | None = None) -> DataFrame:
     """Run the upload stream over ``source`` to the end; return the merged table."""
-    sink = StateUploadMerge(spark, state_root, stored, calendar, prices)
+    sink = StateUploadMerge(spark, state_root, stored, calendar, prices, merged)
     stream = read_stream(spark, source, tables.UPLOAD_LINE_SCHEMA, file_glob, files_per_batch)
     run_to_end(stream, sink.process, checkpoint)
     return sink.merge()
 
 
 def stream_state_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """Upload lines of ``root`` streamed into the stored clean state fact.
+    """Upload lines of ``root`` streamed into the merged state table.
 
-    The fact is loaded from the state reports if that hasn't been done yet.
+    The reported figures are loaded first if state reports have arrived since the last load.
     """
     from evlens.plans import loads
     source, only, digest = table_stream(spark, root, "state_upload")
     work = job_folder(spark, f"stream_state_uploads/{digest}", fresh=False)
     return state_upload_stream(spark, source, loads.stored_state_fact(spark, root), tables.calendar(spark, root),
                                tables.prices(spark, root), f"{work}/state", f"{work}/checkpoint", file_glob=only,
-                               files_per_batch=FILES_PER_BATCH)
+                               files_per_batch=FILES_PER_BATCH, merged=loads.merged_state_fact(spark, root))

@@ -56,7 +56,7 @@ def test_year_window_reaches_the_scan(spark, root):
 def test_only_needed_columns_are_read(spark, root):
     plan = plan_of(analysis.state_category_mix(spark, root))
     scan = [line for line in plan.splitlines() if "state_sales.parquet" in line][0]
-    assert "ReadSchema: struct<" in scan
+    assert "reported_at" not in scan.split("ReadSchema:")[1]
 
 
 def test_per_group_top_k_is_limited_before_the_window(spark, root):

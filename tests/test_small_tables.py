@@ -179,6 +179,14 @@ def test_copies_count_once(spark, root):
     assert (alpha.electric_vehicles_sold, alpha.reports) == (400, 1)
 
 
+def test_a_drifted_column_type_is_reported(spark, tmp_path):
+    for name, kind in (("maker_sales", "string"), ("state_sales", "int"), ("state_upload", "string")):
+        spark.createDataFrame([(12345,), (None,)], "vehicle_category int").selectExpr(
+            f"CAST(vehicle_category AS {kind})").write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert rows(loads.column_conformance(spark, str(tmp_path)), "table_name", "data_type", "max_length", "null_rows") == [
+        ("maker_sales", "string", 5, 1), ("state_sales", "int", 5, 1), ("state_upload", "string", 5, 1)]
+
+
 def test_unmatched_categories_not_in_semantics(spark):
     left = spark.createDataFrame([("2-Wheelers",), ("Bus",), (None,)], "vehicle_category string")
     right = spark.createDataFrame([("2-Wheelers",)], "vehicle_category string")
