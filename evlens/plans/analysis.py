@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from evlens.functions.keys import python_name_key
 from evlens.functions.metrics import scaled_label
-from evlens.operators import (forecast, gaps, growth, penetration, ranking, reports,
-                              revenue, sketches)
+from evlens.operators import (certainty, forecast, gaps, growth, penetration, ranking, reports,
+                              revenue, segments, sketches)
+from evlens.operators.cohorts import entry_cohorts
 from evlens.operators.ranking import restrict
+from evlens.operators.turning_points import turning_points
 from evlens.plans.inputs import maker_fact, state_fact
 from evlens.sources import tables
 
@@ -361,3 +363,25 @@ def estimate_missing_state_months(spark: SparkSession, root: str) -> DataFrame:
     """Each state's monthly figures with estimates for missing and for reported months."""
     return gaps.estimate_months(state_fact(spark, root, with_calendar=False), tables.calendar(spark, root)).select(
         "date", "vehicle_category", "state", EV, "total_vehicles_sold", "estimated_ev", "estimated_total")
+
+
+def state_segments(spark: SparkSession, root: str, start: int = 2022, end: int = 2024) -> DataFrame:
+    """States in four segments of similar penetration, its change and market size."""
+    fact = state_fact(spark, root, years=(start, end))
+    return segments.segment_states(segments.adoption_profiles(fact, start, end))
+
+
+def rank_certainty(spark: SparkSession, root: str, year: int = 2024, categories=("2-Wheelers", "4-Wheelers"),
+                   k: int = 5) -> DataFrame:
+    """How certain it is that a state is among the first k by penetration in its category."""
+    return certainty.rank_certainty(restrict(state_fact(spark, root, years=(year,)), categories, [year]), k)
+
+
+def adoption_turning_points(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which EV adoption in a state began to rise faster or slower."""
+    return turning_points(state_fact(spark, root, with_calendar=False))
+
+
+def maker_entry_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many makers that entered a category in a year still sell later, and their market share."""
+    return entry_cohorts(maker_fact(spark, root), tables.calendar(spark, root))

@@ -856,6 +856,24 @@ FROM b WHERE (SELECT count(*) FROM n) = 2
 """
 
 
+MAKER_ENTRY_COHORTS = CLEAN_FACTS + f"""
+, y AS (SELECT vehicle_category, maker, fiscal_year, sum(electric_vehicles_sold) AS s FROM maker_cal GROUP BY ALL),
+e AS (SELECT vehicle_category, maker, min(fiscal_year) AS entry_year FROM y WHERE s > 0 GROUP BY ALL
+      HAVING min(fiscal_year) > (SELECT min(fiscal_year) FROM dim_month)),
+c AS (SELECT vehicle_category, entry_year, count(*) AS entrants FROM e GROUP BY ALL),
+t AS (SELECT vehicle_category, fiscal_year, sum(s) AS tot FROM y GROUP BY ALL),
+g AS (SELECT c.vehicle_category, c.entry_year, d.fiscal_year, c.entrants,
+             (SELECT count(*) FROM e JOIN y USING (vehicle_category, maker) WHERE y.s > 0 AND y.fiscal_year = d.fiscal_year
+               AND e.entry_year = c.entry_year AND e.vehicle_category = c.vehicle_category) AS active,
+             coalesce((SELECT sum(s) FROM e JOIN y USING (vehicle_category, maker) WHERE y.fiscal_year = d.fiscal_year
+               AND e.entry_year = c.entry_year AND e.vehicle_category = c.vehicle_category), 0) AS s
+      FROM c JOIN (SELECT DISTINCT fiscal_year FROM dim_month) d ON d.fiscal_year >= c.entry_year)
+SELECT vehicle_category, entry_year, fiscal_year, entrants, active AS active_makers,
+       CAST(s AS BIGINT) AS electric_vehicles_sold, {_pct('s', 'tot')} AS share_percent
+FROM g LEFT JOIN t USING (vehicle_category, fiscal_year)
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL, for the jobs whose result SQL can state."""
     names = [
@@ -880,7 +898,7 @@ def reference_queries() -> dict[str, str]:
         "build_fiscal_calendar", "audit_orphan_dates", "audit_orphan_category_months",
         "unmatched_categories", "column_conformance", "key_profile", "report_copy_audit",
         "maker_name_variants", "report_latency", "publish_dashboard_cube", "revised_state_figures",
-        "penetration_change_drivers",
+        "penetration_change_drivers", "maker_entry_cohorts",
     ]
     g = globals()
     return {n: g[n.upper()] for n in names}
