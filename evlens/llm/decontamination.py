@@ -8,9 +8,9 @@ shingle of it, so it is enough to look up one, the rarest in the corpus:
 2. from these, how often each shingle occurs, and so the rarest one of every window;
 3. candidates: where that shingle stands, the window must begin as many words earlier as
    the shingle lies within it, and must fit between the document's first and last word;
-4. the words at that place are compared with the window's.
+4. all words from there on, known from the places around, are compared with the window's.
 
-Only counts, positions and candidates are shuffled for documents without a match.
+Documents are read once. After that only places move, and few documents have any.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evlens.llm.exact_dedup import LOWER, UPPER
@@ -47,11 +47,13 @@ def item_windows(items: DataFrame, size: int, id_col: str = "item_id", text_col:
 
 
 def shingles(df: DataFrame, size: int, *carried: str) -> DataFrame:
-    """One row (shingle, at) for each run of ``size`` words of ``df.words``; ``at`` counts from 0."""
+    """One row for each run of ``size`` words of ``df.words``: its place ``at`` (from 0), hash and words."""
     runs = F.arrays_zip(*[F.slice("words", i + 1, F.size("words")).alias(f"w{i}") for i in range(size)])
-    placed = df.select(*carried, F.size("words").alias("n_words"), F.posexplode(runs).alias("at", "run"))
-    return placed.where(F.col("at") + size <= F.col("n_words")).select(
-        *carried, "n_words", "at", F.xxhash64(F.lit(size), *[f"run.w{i}" for i in range(size)]).alias("shingle"))
+    parts = [f"run.w{i}" for i in range(size)]
+    return (df.select(*carried, F.lit(size).alias("size"), F.size("words").alias("n_words"), F.posexplode(runs).alias("at", "run"))
+            .where(F.col("at") + size <= F.col("n_words"))
+            .select(*carried, "size", "n_words", "at", F.xxhash64("size", *parts).alias("shingle"),
+                    F.concat_ws(" ", *parts).alias("said")))
 
 
 def find_items(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str = "doc_id",
@@ -65,38 +67,38 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str =
     ``places`` but not for ``item_ids``. Items that share an identifier are one item.
     """
     rows = kept(docs.select(F.col(id_col).alias("doc_id"), words(text_col).alias("words"),
-                            F.monotonically_increasing_id().alias("row_id")), "document_words")
-    owners = kept(item_windows(items, size).withColumn("window", F.array_join("words", " ")), "item_windows")
-    windows = owners.select("window", "words").distinct()
-    shingle_of = F.least(F.size("words"), F.lit(SHINGLE))
-    sizes = [row[0] for row in windows.select(shingle_of).distinct().collect()] or [SHINGLE]
-    parts = kept(union(shingles(windows.where(shingle_of == n), n, "window") for n in sizes), "window_shingles")
-    hits = kept(union(shingles(rows, n, "row_id") for n in sizes).join(parts.select("shingle").distinct(), "shingle"),
-                "shingle_hits")
+                            F.monotonically_increasing_id().alias("row_id"))
+                .withColumn("n_words", F.size("words")), "document_words")
+    owners = kept(item_windows(items, size), "item_windows")
+    windows = kept(owners.select("words").distinct().withColumn("window", F.monotonically_increasing_id()), "windows")
+    shingle_size = F.least(F.size("words"), F.lit(SHINGLE))
+    sizes = [row[0] for row in windows.select(shingle_size).distinct().collect()] or [SHINGLE]
+    parts = kept(union(shingles(windows.where(shingle_size == n), n, "window") for n in sizes), "window_shingles")
+    wanted = kept(parts.select("shingle").distinct(), "wanted_shingles")
+    hits = kept(union(shingles(rows, n, "row_id") for n in sizes).join(wanted, "shingle"), "shingle_hits")
+
     counts = hits.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"))
-    rarest = F.min(F.struct(F.coalesce("times", F.lit(0)), "shingle", "at", "n_words")).alias("rarest")
-    prefixes = kept(parts.join(counts, "shingle", "left").groupBy("window").agg(rarest).select(
-        "window", "rarest.shingle", F.col("rarest.at").alias("offset"), F.col("rarest.n_words").alias("length")),
-        "window_prefixes")
+    rarest = F.min(F.struct(F.coalesce("times", F.lit(0)), "shingle", "at")).alias("rarest")
+    prefixes = kept(parts.join(counts, "shingle", "left").groupBy("window", F.col("n_words").alias("length")).agg(
+        rarest, F.sort_array(F.collect_list(F.struct("at", "said")))["said"].alias("all_said")).select(
+        "window", "length", "all_said", "rarest.shingle", F.col("rarest.at").alias("offset")), "window_prefixes")
 
+    around = Window.partitionBy("row_id", "size").orderBy("at").rangeBetween(1 - size, size - 1)
     start = F.col("at") - F.col("offset")
-    candidates = kept(hits.join(prefixes, "shingle").where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
-                      .groupBy("row_id").agg(F.collect_list(F.struct(start.alias("start"), "length", "window"))
-                                             .alias("candidates")), "window_candidates")
-    same = F.filter("candidates", lambda c: F.array_join(
-        F.slice("words", c["start"] + 1, c["length"]), " ") == c["window"])
-    checked = kept(rows.join(candidates, "row_id", "left").select(
-        "row_id", "doc_id", F.size("words").alias("n_words"), F.array_sort(same).alias("found")), "checked_windows")
-
-    named = (checked.select("row_id", F.explode(F.array_distinct("found.window")).alias("window"))
-             .join(owners.select("window", F.col("item_id").cast("string")), "window")
-             .groupBy("row_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
-    none = F.array().cast("array<string>")
-    return checked.join(named, "row_id", "left").select(
-        "doc_id", "n_words",
-        F.coalesce(F.transform("found", lambda c: F.struct(c["start"].alias("start"), c["length"].alias("length"))),
-                   F.array().cast("array<struct<start:int,length:int>>")).alias("places"),
-        F.coalesce(covered("found"), F.lit(0)).alias("n_hit"), F.coalesce("item_ids", none).alias("item_ids"))
+    inside = F.filter("near", lambda hit: hit["at"].between(F.col("start"), F.col("start") + F.size("all_said") - 1))
+    places = kept(hits.withColumn("near", F.collect_list(F.struct("at", "said")).over(around))
+                  .join(prefixes, "shingle").withColumn("start", start)
+                  .where((F.col("start") >= 0) & (F.col("start") + F.col("length") <= F.col("n_words")))
+                  .where(F.array_sort(inside)["said"] == F.col("all_said"))
+                  .select("row_id", "start", "length", "window"), "window_places")
+
+    found = places.groupBy("row_id").agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("places"))
+    named = (places.select("row_id", "window").distinct().join(windows, "window").join(owners, "words")
+             .groupBy("row_id").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
+    return rows.join(found, "row_id", "left").join(named, "row_id", "left").select(
+        "doc_id", "n_words", F.coalesce("places", F.array().cast("array<struct<start:int,length:int>>")).alias("places"),
+        F.coalesce(covered("places"), F.lit(0)).alias("n_hit"),
+        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
 
 
 def union(parts: Iterable[DataFrame]) -> DataFrame:
