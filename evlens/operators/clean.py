@@ -108,6 +108,13 @@ def clean_maker_fact(flagged: DataFrame, with_calendar: bool = False) -> DataFra
     return _summed(flagged, MAKER_KEYS, ["electric_vehicles_sold"], with_calendar)
 
 
+def added_up(parts: DataFrame) -> DataFrame:
+    """Clean maker facts of different reports, put together by month, category and maker."""
+    return parts.groupBy(*MAKER_KEYS).agg(
+        F.sum("electric_vehicles_sold").cast("long").alias("electric_vehicles_sold"),
+        F.sum("reports").cast("long").alias("reports"), F.max("last_reported_at").alias("last_reported_at"))
+
+
 def clean_state_fact(flagged: DataFrame, with_calendar: bool = False) -> DataFrame:
     """Sum valid state reports to one row per month, category and state key."""
     return _summed(flagged, STATE_KEYS, ["electric_vehicles_sold", "total_vehicles_sold"], with_calendar)

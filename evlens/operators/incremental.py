@@ -23,8 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evlens.operators.clean import MAKER_KEYS, clean_maker_fact, flag_maker_reports
-from evlens.sources.store import VersionedTable
+from evlens.operators.clean import added_up, clean_maker_fact, flag_maker_reports
+from evlens.sources.store import BatchTable, VersionedTable
 from evlens.sources.tables import CLEAN_MAKER_SCHEMA
 
 
@@ -41,6 +41,7 @@ class IncrementalMakerTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = VersionedTable(spark, f"{self.root}/increments", schema=CLEAN_MAKER_SCHEMA)
+        self.increments = BatchTable(self.log, added_up)
 
     @property
     def _ids_root(self) -> str:
@@ -103,18 +104,10 @@ class IncrementalMakerTable:
          .partitionBy("run", "arrival_year").parquet(self._ids_root))
         increment = clean_maker_fact(flagged).select(*CLEAN_MAKER_SCHEMA.fieldNames())
         # the latest arrival loaded, not the bound asked for: later reports are still to come
-        self.log.commit(increment, meta={"high_water_mark": newest}, version=run)
+        self.increments.commit(increment, meta={"high_water_mark": newest}, version=run)
         batch.unpersist()
         return run
 
     def read(self) -> DataFrame:
         """The current table: committed increments summed by key."""
-        runs = self.runs()
-        if not runs:
-            return self.spark.createDataFrame([], CLEAN_MAKER_SCHEMA)
-        parts = self.spark.read.schema(CLEAN_MAKER_SCHEMA).parquet(
-            *[self.log.version_path(r) for r in runs])
-        return (parts.groupBy(*MAKER_KEYS)
-                .agg(F.sum("electric_vehicles_sold").cast("long").alias("electric_vehicles_sold"),
-                     F.sum("reports").cast("long").alias("reports"),
-                     F.max("last_reported_at").alias("last_reported_at")))
+        return added_up(self.increments.read())

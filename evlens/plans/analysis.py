@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from evlens.functions.keys import python_name_key
 from evlens.functions.metrics import scaled_label
-from evlens.operators import (certainty, forecast, gaps, growth, penetration, ranking, reports,
+from evlens.operators import (certainty, forecast, gaps, growth, peers, penetration, ranking, reports,
                               revenue, segments, sketches)
 from evlens.operators.cohorts import entry_cohorts
 from evlens.operators.ranking import restrict
+from evlens.operators.seasonal_adjustment import adjust_for_season
 from evlens.operators.turning_points import turning_points
 from evlens.plans.inputs import maker_fact, state_fact
 from evlens.sources import tables
@@ -385,3 +386,13 @@ def adoption_turning_points(spark: SparkSession, root: str) -> DataFrame:
 def maker_entry_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """How many makers that entered a category in a year still sell later, and their market share."""
     return entry_cohorts(maker_fact(spark, root), tables.calendar(spark, root))
+
+
+def seasonally_adjusted_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's monthly EV units with the usual seasonal swing taken out."""
+    return adjust_for_season(state_fact(spark, root, with_calendar=False))
+
+
+def peer_states(spark: SparkSession, root: str, first: int = 2015, last: int = 2024, k: int = 3) -> DataFrame:
+    """For each state, the k states whose EV adoption took the most similar path."""
+    return peers.peer_states(peers.adoption_paths(state_fact(spark, root, years=range(first, last + 1)), first, last), k)

@@ -16,6 +16,7 @@ here deletes them.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -85,6 +86,14 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(self.version_path(version))
 
+    def read_all(self) -> DataFrame:
+        """The rows of all committed versions, for a table whose versions are batches (none: an empty table)."""
+        return self._rows([self.version_path(c["version"]) for c in self.commits()])
+
+    def _rows(self, paths: list[str]) -> DataFrame:
+        return (self.spark.read.schema(self.schema).parquet(*paths) if paths
+                else self.spark.createDataFrame([], self.schema))
+
     def commit(self, df: DataFrame, meta: dict | None = None,
                version: int | None = None) -> int:
         """Write ``df`` as the next version, then record it in the log.
@@ -106,6 +115,45 @@ class VersionedTable:
         return version
 
 
+class BatchTable:
+    """A table that grows by batches, of which readers open a bounded number.
+
+    Each batch is a version of its own. Whenever ``every`` batches have come in since the last time,
+    they are combined with all before them into one stored table, so a reader opens that
+    table and fewer than ``every`` batches. ``combine`` turns the rows of several batches into fewer rows
+    that mean the same, such as one sum per key. The combined table is then as large as its keys are
+    many; rows that can't be put together should stay in a plain table, or each turn would copy them all.
+    """
+
+    def __init__(self, batches: VersionedTable, combine: Callable[[DataFrame], DataFrame], every: int = 16):
+        self.batches = batches
+        self.combine = combine
+        self.every = every
+        self.combined = VersionedTable(batches.spark, f"{batches.root}/combined", schema=batches.schema)
+
+    def _waiting(self) -> tuple[dict | None, list[int]]:
+        """The last combined table's commit, and the batches that aren't in it."""
+        last = self.combined.latest()
+        through = -1 if last is None else last["meta"]["through"]
+        return last, [c["version"] for c in self.batches.commits() if c["version"] > through]
+
+    def commit(self, df: DataFrame, meta: dict | None = None, version: int | None = None) -> int:
+        """Add a batch; a batch number must be higher than those before it."""
+        version = self.batches.commit(df, meta=meta, version=version)
+        if len(self._waiting()[1]) >= self.every:
+            rows = self.combine(self.read())
+            self.combined.commit(rows.select(*df.columns), meta={"through": version})
+        return version
+
+    def read(self) -> DataFrame:
+        """The rows of all committed batches (none: an empty table)."""
+        last, waiting = self._waiting()
+        paths = [self.batches.version_path(v) for v in waiting]
+        if last is not None:
+            paths.append(self.combined.version_path(last["version"]))
+        return self.batches._rows(paths)
+
+
 def save_result(df: DataFrame, root: str, partition_by: list[str] | None = None,
                 meta: dict | None = None) -> DataFrame:
     """Store a result as the new version of the table at ``root`` and read it back.

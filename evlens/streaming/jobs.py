@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from evlens.operators import clean, uploads
 from evlens.session import job_folder
 from evlens.sources import tables
-from evlens.sources.store import VersionedTable
-from evlens.streaming.ledger import IdLedger, committed_batches, committed_rows
+from evlens.sources.store import BatchTable, VersionedTable
+from evlens.streaming.ledger import IdLedger, committed_batches
 
 EV = "electric_vehicles_sold"
 #: Most files that the jobs take in at once, so that a first run over a long history stays bounded.
@@ -80,6 +80,7 @@ class MonthlyCategoryTotals:
     def __init__(self, spark: SparkSession, root: str, calendar: DataFrame):
         self.calendar = calendar
         self.table = VersionedTable(spark, f"{root}/maker_totals", schema=tables.CLEAN_MAKER_SCHEMA)
+        self.totals = BatchTable(self.table, clean.added_up)
         self.ledger = IdLedger(spark, f"{root}/report_ids", "report_id", "reported_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -88,13 +89,11 @@ class MonthlyCategoryTotals:
         fresh = self.ledger.fresh(batch, batch_id)
         sums = clean.clean_maker_fact(clean.flag_maker_reports(fresh, self.calendar))
         self.ledger.record(fresh, batch_id)
-        self.table.commit(sums.select(*tables.CLEAN_MAKER_SCHEMA.fieldNames()), meta={"batch_id": batch_id},
-                          version=batch_id)
+        self.totals.commit(sums.select(*tables.CLEAN_MAKER_SCHEMA.fieldNames()), meta={"batch_id": batch_id},
+                           version=batch_id)
 
     def read(self) -> DataFrame:
-        per_maker = committed_rows(self.table).groupBy(*clean.MAKER_KEYS).agg(
-            F.sum(EV).alias(EV), F.sum("reports").alias("reports"))
-        return (per_maker.groupBy("date", "vehicle_category")
+        return (clean.added_up(self.totals.read()).groupBy("date", "vehicle_category")
                 .agg(F.sum(EV).cast("long").alias(EV),
                      F.sum("reports").cast("long").alias("reports"),
                      F.count(F.lit(1)).cast("long").alias("makers")))
@@ -154,7 +153,7 @@ class WatermarkedTotals:
 
     def classified(self) -> DataFrame:
         """All valid reports with their ``watermark_month`` and whether they missed it."""
-        valid = committed_rows(self.reports)
+        valid = self.reports.read_all()
         seen = valid.groupBy("date").agg(F.min("reported_at").alias("first_arrival"))
         intervals = watermark_intervals(seen, valid.agg(F.max("reported_at")).scalar())
         arrival = F.col("reported_at")
@@ -257,14 +256,15 @@ class StateUploadMerge:
             spark, f"{root}/winning_lines",
             schema="date date, vehicle_category string, state string, upload_id long, "
                    f"{EV} long, total_vehicles_sold long, uploaded_at timestamp, file_name string, line_no int")
+        self.best = BatchTable(self.winners, uploads.winning_lines)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in committed_batches(self.winners):
             return
         flagged = uploads.flag_upload_lines(batch, self.calendar, self.prices)
         self.quarantine.commit(uploads.rejected_lines(flagged), meta={"batch_id": batch_id}, version=batch_id)
-        self.winners.commit(uploads.winning_lines(uploads.parsed_lines(flagged)), meta={"batch_id": batch_id},
-                            version=batch_id)
+        self.best.commit(uploads.winning_lines(uploads.parsed_lines(flagged)), meta={"batch_id": batch_id},
+                         version=batch_id)
 
     def merge(self) -> DataFrame:
         """The figures with all uploads in them; commits them unless the last version has them."""
@@ -274,7 +274,7 @@ class StateUploadMerge:
         columns = tables.CLEAN_STATE_SCHEMA.fieldNames()
         last = self.merged.latest()
         if last is None or last["meta"].get("merged_uploads") != mark:
-            rows = uploads.merge_uploads(self.stored.read(), uploads.winning_lines(committed_rows(self.winners)))
+            rows = uploads.merge_uploads(self.stored.read(), uploads.winning_lines(self.best.read()))
             self.merged.commit(rows.select(*columns).hint("rebalance", "date"), meta={"merged_uploads": mark})
         return self.merged.read().select(*columns)
 

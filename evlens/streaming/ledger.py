@@ -80,11 +80,3 @@ class IdLedger:
 
 def committed_batches(table: VersionedTable) -> set[int]:
     return {c["meta"].get("batch_id") for c in table.commits() if "batch_id" in c["meta"]}
-
-
-def committed_rows(table: VersionedTable) -> DataFrame:
-    """The rows of all committed batches (none: an empty table)."""
-    paths = [table.version_path(c["version"]) for c in table.commits()]
-    if not paths:
-        return table.spark.createDataFrame([], table.schema)
-    return table.spark.read.schema(table.schema).parquet(*paths)

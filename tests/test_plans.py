@@ -11,7 +11,8 @@ from evlens.plans import analysis, loads
 ANALYSES = [n for n in dir(analysis)
             if not n.startswith("_") and callable(getattr(analysis, n))
             and getattr(getattr(analysis, n), "__module__", "") == analysis.__name__
-            and n != "adoption_turning_points"]  # its search over all splits is Python
+            # searches over whole series, which are Python
+            and n not in ("adoption_turning_points", "seasonally_adjusted_sales", "peer_states")]
 AUDITS = ["audit_orphan_dates", "audit_orphan_category_months", "unmatched_categories",
           "column_conformance", "key_profile", "report_copy_audit", "maker_name_variants",
           "report_latency", "quarantine_summary", "superseded_upload_lines",
