@@ -262,3 +262,74 @@ def test_state_projection_report_by_category_labels(spark, root):
         assert r.cagr_percent == p.cagr_percent
         assert r.end_sales_k == label(p.end_sales, 1000, " K")
         assert r.projected_sales_m == label(p.projected_sales, 1_000_000, " M")
+
+
+#: Results worked out by hand from MAKERS and STATES: job, columns, expected rows (sorted, one category or year where said).
+WORKED = [
+    ("fiscal_year_summary", None, [
+        (2022, 242, 1950, 12.41, 192 * 1_500_000 + 50 * 85_000, None), (2023, 200, 1000, 20.0, 300_000_000, -17.36),
+        (2024, 633, 2370, 26.71, 433 * 1_500_000 + 200 * 85_000, 216.5)]),
+    ("state_category_leaders", "fiscal_year = 2022 AND vehicle_category = '4-Wheelers'", [
+        (2022, "4-Wheelers", "EAST", 0, 3, 0.0), (2022, "4-Wheelers", "NORTH", 100, 1, 52.08),
+        (2022, "4-Wheelers", "SOUTH", 92, 2, 47.92)]),
+    ("penetration_leaders_by_year", "fiscal_year = 2022", [
+        (2022, "2-Wheelers", "NORTH", 10.0, 1), (2022, "4-Wheelers", "EAST", 0.0, 3),
+        (2022, "4-Wheelers", "NORTH", 10.0, 2), (2022, "4-Wheelers", "SOUTH", 23.0, 1)]),
+    ("maker_quarterly_growth", "maker = 'ALPHA'", [
+        (2022, "Q1", "4-Wheelers", "ALPHA", 100, None, None, None, None),
+        (2023, "Q1", "4-Wheelers", "ALPHA", 150, None, 100, None, 50.0),
+        (2024, "Q1", "4-Wheelers", "ALPHA", 400, None, 150, None, 166.67)]),
+    ("category_quarterly_trend", "fiscal_year = 2024", [
+        (2024, "Q1", "4-Wheelers", 725, 3, 1), (2024, "Q4", "4-Wheelers", 90, 1, 1)]),
+    ("category_monthly_trend", "fiscal_year = 2024 AND vehicle_category = '4-Wheelers'", [
+        (D(2023, 4, 1), 2024, "4-Wheelers", 410, 1490, 27.52, 410), (D(2024, 3, 1), 2024, "4-Wheelers", 23, 160, 14.38, 433)]),
+    ("maker_revenue", "fiscal_year = 2022", [
+        (2022, "ALPHA", 100, 150_000_000), (2022, "BETA", 100, 150_000_000), (2022, "DELTA", 0, 0),
+        (2022, "GAMMA", 40, 60_000_000), (2022, "OMEGA", 70, 5_950_000)]),
+    ("state_revenue", "state = 'NORTH'", [
+        (2022, "NORTH", 150, 154_250_000), (2023, "NORTH", 200, 300_000_000), (2024, "NORTH", 600, 617_000_000)]),
+    ("state_scorecard", None, [
+        ("EAST", 10, 90, 15_000_000, 10.0, None), ("NORTH", 950, 3710, 1_071_250_000, 20.39, 100),
+        ("SOUTH", 115, 445, 172_500_000, 20.54, -50), ("WEST", 0, 0, 0, None, None)]),
+    ("state_category_mix", "state IN ('NORTH', 'SOUTH')", [("NORTH", 250, None, 700, 26.32), ("SOUTH", None, None, 115, None)]),
+    ("state_penetration_by_year", "state = 'NORTH' AND vehicle_category = '4-Wheelers'", [
+        (2022, "4-Wheelers", "NORTH", 100, 1000, 10.0, None), (2023, "4-Wheelers", "NORTH", 200, 1000, 20.0, 10.0),
+        (2024, "4-Wheelers", "NORTH", 400, 1440, 27.78, 7.78)]),
+    ("maker_yearly_rank", "vehicle_category = '4-Wheelers' AND fiscal_year <> 2023", [
+        (2022, "4-Wheelers", "ALPHA", 100, 1, None), (2022, "4-Wheelers", "BETA", 100, 1, None),
+        (2022, "4-Wheelers", "DELTA", 0, 3, None), (2022, "4-Wheelers", "GAMMA", 40, 2, None),
+        (2024, "4-Wheelers", "ALPHA", 400, 1, 1), (2024, "4-Wheelers", "BETA", 25, 4, None),
+        (2024, "4-Wheelers", "DELTA", 300, 2, None), (2024, "4-Wheelers", "GAMMA", 90, 3, None)]),
+    ("ev_vs_traditional", "fiscal_year = 2024", [
+        (2024, "EAST", 10, 40, 3, 3), (2024, "NORTH", 600, 1560, 1, 1), (2024, "SOUTH", 23, 137, 2, 2),
+        (2024, "WEST", 0, 0, 4, 4)]),
+    ("maker_state_reconciliation", "year(date) = 2023", [
+        (D(2023, 4, 1), "2-Wheelers", None, 200, None, None), (D(2023, 4, 1), "4-Wheelers", 725, 410, -315, 0.5655)]),
+    ("revenue_yoy", None, [
+        ("4-Wheelers", 2023, 288_000_000, 300_000_000, 4.17), ("4-Wheelers", 2024, 300_000_000, 649_500_000, 116.5)]),
+    ("maker_projection", "vehicle_category = '4-Wheelers'", [
+        ("4-Wheelers", "ALPHA", 100, 400, 100, 400 * 2**6), ("4-Wheelers", "BETA", 100, 25, -50, 0),
+        ("4-Wheelers", "DELTA", 0, 300, None, None), ("4-Wheelers", "GAMMA", 40, 90, 50, 1025)]),
+    ("category_top_makers_cross_join", "rank = 1", [
+        ("2-Wheelers", "OMEGA", 70 * 36, 1), ("4-Wheelers", "ALPHA", 650 * 36, 1)]),
+    ("maker_activity_span", "maker IN ('DELTA', 'GAMMA')", [
+        ("4-Wheelers", "DELTA", D(2021, 4, 1), D(2023, 4, 1), 2, 1, 23),
+        ("4-Wheelers", "GAMMA", D(2021, 4, 1), D(2024, 3, 1), 2, 0, 34)]),
+    ("state_data_quality_flags", None, [(D(2023, 4, 1), "4-Wheelers", "WEST", ["zero_total"])]),
+    ("years_to_target_penetration", "state = 'NORTH'", [("NORTH", 27.78, 2025)]),
+    ("key_profile", None, [(20, 10, 10, 2, 0)]),
+    ("report_latency", "fact = 'state_sales' AND date >= '2023-04-01'", [
+        ("state_sales", D(2023, 4, 1), 4, 397, 4, 4), ("state_sales", D(2024, 3, 1), 1, 61, 0, 0)]),
+]
+
+
+@pytest.mark.parametrize("name,part,expected", WORKED, ids=[w[0] for w in WORKED])
+def test_worked_by_hand(spark, root, name, part, expected):
+    job = getattr(analysis, name, None) or getattr(loads, name)
+    assert sorted(map(tuple, job(spark, root).where(part or "true").collect()), key=repr) == expected
+
+
+def test_year_given_as_text(spark, root):
+    as_text, as_number = (analysis.top_makers_by_sales(spark, root, category="4-Wheelers", years=years).collect()
+                          for years in (("2023", "2024"), (2023, 2024)))
+    assert as_text == as_number and as_text
