@@ -58,9 +58,8 @@ def identified_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_chain(spark: SparkSession, root: str) -> toxicity.ToxicityChain:
     """Models of quality, then toxicity, learned from the folder's ``labels``."""
-    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").select("doc_id", "quality", "toxic")
-    return toxicity.ToxicityChain.fit(documents(spark, root).select("doc_id", "text").join(labels, "doc_id"),
-                                      ["quality", "toxic"])
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
+    return toxicity.ToxicityChain.fit(documents(spark, root), labels, ["quality", "toxic"])
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:

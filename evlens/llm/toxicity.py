@@ -25,7 +25,7 @@ WORD = re.compile(r"[^\W\d_]+|[^\w\s]+")
 FEATURES = 1 << 18
 FOLDS = 3
 CLEAR = 4
-#: Most labelled rows that the models are fitted on.
+#: Labelled rows that the models are fitted on, about; all if there are fewer.
 TRAINING_ROWS = 10_000
 
 
@@ -109,24 +109,31 @@ class ToxicityChain:
         self.categories, self.models, self.cuts = list(categories), [], []
 
     @classmethod
-    def fit(cls, labelled: DataFrame, categories: Sequence[str]) -> ToxicityChain:
-        """Learn from ``labelled``: a ``text`` and a 0/1 column for each category.
-
-        Rows in which a label is null are left out. Of the others, at most
-        ``TRAINING_ROWS`` are used, those with the lowest hash of their text.
-        Of equal texts one teaches. Without labelled rows there is
-        no model.
+    def fit(cls, docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_col: str = "doc_id",
+            text_col: str = "text") -> ToxicityChain:
+        """Learn from the texts of ``docs`` that ``labels`` gives a 0/1 column for each category.
+
+        Labels are drawn before any text is read: of those without nulls about
+        ``TRAINING_ROWS``, by a hash of their identifier. Only their texts are fetched.
+        Of equal texts, and of rows with one identifier, one teaches. Without
+        labelled rows there is no model.
         """
-        words = text_function(lambda: lambda text, of=Words(): (of(text),), "words array<int>")
-        rows = (labelled.select("text", *[F.col(c).cast("double").alias(f"label{i}") for i, c in enumerate(categories)])
-                .dropna(subset=[f"label{i}" for i in range(len(categories))])
-                .withColumn("draw", F.xxhash64("text"))
-                .dropDuplicates(["draw"]).orderBy("draw", *[f"label{i}" for i in range(len(categories))])
-                .limit(TRAINING_ROWS).withColumn("words", words("text")["words"]).drop("text").toPandas())
+        names = [f"label{i}" for i in range(len(categories))]
+        known = labels.select(F.col(id_col).alias("id"), *[F.col(c).cast("double").alias(n) for c, n in zip(categories, names)])
+        known = known.dropna()
+        share = min(1.0, TRAINING_ROWS / max(1, known.count()))
+        drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 32)) < int(share * (1 << 32)))
+        drawn = drawn.groupBy("id").agg(*[F.min(n).alias(n) for n in names])
+        # a few bytes for each of the rows drawn, so it fits every executor
+        texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "id")
+        words = text_function(lambda: lambda text, of=Words(): (of(text).tobytes(),), "words binary")
+        rows = (texts.groupBy("id", *names).agg(F.min("text").alias("text"))
+                .select(F.xxhash64("text").alias("draw"), *names, words("text")["words"].alias("words"))
+                .toPandas().sort_values(["draw", *names]).drop_duplicates("draw"))
         learned = cls(categories)
         if rows.empty:
             return learned
-        seen, fold = [np.asarray(w, "i4") for w in rows["words"]], rows["draw"].to_numpy() % FOLDS
+        seen, fold = [np.frombuffer(w, "i4") for w in rows["words"]], rows["draw"].to_numpy() % FOLDS
         inputs = np.zeros((len(seen), 0))
         for i in range(len(categories)):
             truth, chance = rows[f"label{i}"].to_numpy(), np.zeros(len(seen))

@@ -185,10 +185,13 @@ def test_documents_in_unknown_scripts_go(spark):
 def test_toxicity_chain(spark, nothing):
     # invented sentences; "vile" stands for an insult
     rows = [(f"sentence {i} about {'vile ' * (i % 4 == 0)}weather", i % 2, int(i % 4 == 0)) for i in range(400)]
-    chain = toxicity.ToxicityChain.fit(spark.createDataFrame(rows, "text string, rude int, toxic int"), ["rude", "toxic"])
+    texts = spark.createDataFrame([(i, row[0]) for i, row in enumerate(rows)] + [(0, None), (None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, *row[1:]) for i, row in enumerate(rows)] + [(0, 0, 1), (None, 1, 1), (1, None, 1)],
+                                   "doc_id long, rude int, toxic int")
+    chain = toxicity.ToxicityChain.fit(texts, labels, ["rude", "toxic"])
     tests = spark.createDataFrame([("a vile new text",), ("a new text",), (None,)], "text string")
     assert [r[0]["toxic"] for r in tests.select(toxicity.toxicity_judge(chain)("text")).collect()] == [True, False, False]
-    empty = toxicity.ToxicityChain.fit(nothing.withColumn("toxic", F.lit(1)), ["toxic"])
+    empty = toxicity.ToxicityChain.fit(nothing, labels, ["toxic"])
     assert tests.select(toxicity.toxicity_judge(empty)("text")["toxic"].alias("toxic")).where("toxic").count() == 0
 
 
