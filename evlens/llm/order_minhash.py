@@ -1,10 +1,14 @@
 """Document fingerprints by Order MinHash, sensitive to edit distance.
 
 A text's k-mers (runs of words) are numbered by occurrence, so that repeats
-count. For each of ``SLOTS`` slots all of them are hashed anew; the two smallest
-are selected, put in the order in which they stand in the text and hashed
-together. Two texts agree in a slot if they share both k-mers in the same order,
-which moved, inserted or deleted passages make less likely.
+count. Each of ``SLOTS`` slots has an order of its own, in which the two smallest
+k-mers of the whole text are selected, put in the order in which they stand in the
+text and hashed together. Two texts agree in a slot if they share both k-mers in
+the same order, which moved, inserted or deleted passages make less likely.
+
+The orders come from ``RINGS`` hash functions. Each places the k-mers on a ring, and
+each of its slots counts from another point of the ring on. So a text is hashed and
+sorted once for each ring, and a slot only looks up where its order begins.
 """
 
 from __future__ import annotations
@@ -12,7 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLOTS = 64
+SLOTS, RINGS = 64, 4
+#: Spaces part words; each letter of a script that is written without spaces is a word.
+BETWEEN_WORDS = r" |(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\uABFF\uF900-\uFFEF\x{20000}-\x{3FFFF}])"
+#: Bytes of text that one range of identifiers should hold, and the most ranges.
+RANGE_BYTES, MOST_RANGES = 256 << 20, 20_000
 #: A hash keeps its upper 36 bits; the lower 28 hold the k-mer's place in the text.
 PLACE = (1 << 28) - 1
 
@@ -26,48 +34,60 @@ def _bind(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), lambda known: use(known)), 0)
 
 
-def with_fingerprint(df: DataFrame, text: str, name: str, k: int = 2) -> DataFrame:
-    """Add ``name``: the slots of ``text``, each a long of slot number and 32-bit hash.
+def _place(value: Column) -> Column:
+    return value.bitwiseAND(F.lit(PLACE).cast("long"))
+
+
+def _packed(hashed: Column, at: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(~PLACE).cast("long")).bitwiseOR(at.cast("long"))
+
+
+def _numbered(kmers: Column) -> Column:
+    """Sorted k-mers, hashed again with the number of equal ones before each."""
+    at = F.sequence(F.lit(0), F.size(kmers) - 1)
+    starts = F.concat(F.filter(at, lambda i: (i == 0) | (_hash(F.get(kmers, i)) != _hash(F.get(kmers, i - 1)))),
+                      F.array(F.size(kmers)))
+    return _bind(starts, lambda starts: F.flatten(F.transform(F.sequence(F.lit(0), F.size(starts) - 2), lambda r: F.transform(
+        F.sequence(F.get(starts, r), F.get(starts, r + 1) - 1), lambda i: _packed(
+            F.xxhash64(_hash(F.get(kmers, i)), i - F.get(starts, r)), _place(F.get(kmers, i)))))))
+
+
+def _below(values: Column, bound: Column) -> Column:
+    """How many of the sorted ``values`` are smaller than ``bound``, by binary search."""
+    digits = F.length(F.bin(F.size(values)))
+    halves = F.slice(F.array(*[F.lit(1 << bit) for bit in reversed(range(29))]), -digits, digits)
+    return F.aggregate(halves, F.lit(0), lambda at, step: F.when(
+        F.get(values, at + step - 1) < bound, at + step).otherwise(at))
+
+
+def _pair(slot: Column, one: Column, two: Column) -> Column:
+    """Slot and hash of two selected k-mers, in text order."""
+    ahead = _place(one) <= _place(two)
+    both = F.xxhash64(F.when(ahead, _hash(one)).otherwise(_hash(two)), F.when(ahead, _hash(two)).otherwise(_hash(one)))
+    return F.shiftleft(slot.cast("long"), 32).bitwiseOR(F.shiftrightunsigned(both, 32))
+
+
+def fingerprint(text: Column, k: int = 2) -> Column:
+    """The slots of ``text``, each a long of slot number and 32-bit hash.
 
     Every step is linear in the text or a sort of its hashes. A text shorter than
-    ``k`` words is one k-mer.
+    ``k`` words is one k-mer; a single k-mer is selected twice.
     """
-    place = F.lit(PLACE).cast("long")
-
-    def packed(hashed: Column, at: Column) -> Column:
-        return hashed.bitwiseAND(F.bitwise_not(place)).bitwiseOR(at.cast("long"))
-
-    def changes(values: str, of) -> Column:
-        """The places in a sorted array at which ``of`` its value changes, and its end."""
-        at = F.sequence(F.lit(0), F.size(values) - 1)
-        return F.concat(F.filter(at, lambda i: (i == 0) | (of(F.get(values, i)) != of(F.get(values, i - 1)))),
-                        F.array(F.size(values)))
-
-    def runs(starts: str) -> Column:
-        return F.sequence(F.lit(0), F.size(starts) - 2)
-
-    def pair(slot: Column, one: Column, two: Column) -> Column:
-        """Slot and hash of two selected k-mers, in text order."""
-        ahead = one.bitwiseAND(place) <= two.bitwiseAND(place)
-        both = F.xxhash64(F.when(ahead, _hash(one)).otherwise(_hash(two)), F.when(ahead, _hash(two)).otherwise(_hash(one)))
-        return F.shiftleft(slot.cast("long"), 32).bitwiseOR(F.shiftrightunsigned(both, 32))
-
-    def select(slot: Column, kmers: Column) -> Column:
-        """The slot's two smallest k-mers of the whole text; a single one counts twice."""
-        hashed = F.transform(kmers, lambda v: packed(F.xxhash64(_hash(v), slot), v.bitwiseAND(place)))
-        return _bind(hashed, lambda values: _bind(F.array_min(values), lambda one: _bind(
-            F.coalesce(F.array_min(F.filter(values, lambda v: v != one)), one), lambda two: pair(slot, one, two))))
-
-    df = df.withColumn("_words", F.split(text, " "))
-    last = F.greatest(F.size("_words") - k, F.lit(0))
-    df = df.withColumn("_kmers", F.sort_array(F.transform(F.sequence(F.lit(0), last), lambda i: packed(
-        F.xxhash64(*[F.get("_words", i + j) for j in range(k)]), i)))).drop("_words")
-    df = df.withColumn("_starts", changes("_kmers", _hash))
-    df = df.withColumn("_kmers", F.flatten(F.transform(runs("_starts"), lambda r: F.transform(
-        F.sequence(F.get("_starts", r), F.get("_starts", r + 1) - 1), lambda i: packed(
-            F.xxhash64(_hash(F.get("_kmers", i)), i - F.get("_starts", r)), F.get("_kmers", i).bitwiseAND(place))))))
-    return df.withColumn(name, _bind(F.col("_kmers"), lambda kmers: F.transform(
-        F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda slot: select(slot, kmers)))).drop("_kmers", "_starts")
+    per_ring = SLOTS // RINGS
+    begins = F.array(*[F.lit(-(1 << 63) + j * ((1 << 64) // per_ring)).cast("long") for j in range(per_ring)])
+
+    def hashed(words: Column) -> Column:
+        return F.sort_array(F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - k, F.lit(0))), lambda i: _packed(
+            F.xxhash64(*[F.get(words, i + j) for j in range(k)]), i)))
+
+    def select(ring: Column, values: Column) -> Column:
+        return F.transform(begins, lambda begin, j: _bind(_below(values, begin), lambda at: _pair(
+            ring * per_ring + j, F.get(values, at % F.size(values)), F.get(values, (at + 1) % F.size(values)))))
+
+    return _bind(F.split(text, BETWEEN_WORDS), lambda words: _bind(hashed(words), lambda kmers: _bind(
+        _numbered(kmers), lambda kmers: F.flatten(F.transform(F.sequence(F.lit(0), F.lit(RINGS - 1)), lambda ring: _bind(
+            F.sort_array(F.transform(kmers, lambda v: _packed(F.xxhash64(_hash(v), ring), _place(v)))),
+            lambda values: select(ring, values)))))))
 
 
 def likeness(one: str, other: str) -> Column:
@@ -89,7 +109,7 @@ def with_next(docs: DataFrame, ranges: int) -> tuple[DataFrame, Window]:
     before it, marked as ``follower``. So the whole table is put in order without
     ever passing through one task. Returns the rows and the window that orders them.
     """
-    cuts = docs.agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges + 1)], 100 * ranges), F.max("id")).first()
+    cuts = docs.agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges + 1)], 20 * ranges), F.max("id")).first()
     tops = sorted({*(cuts[0] or []), cuts[1] or 0})
     bounds = F.array(*[F.lit(top).cast("long") for top in tops])
     halves = [F.lit(1 << bit) for bit in reversed(range(len(tops).bit_length()))]
@@ -103,7 +123,7 @@ def with_next(docs: DataFrame, ranges: int) -> tuple[DataFrame, Window]:
     return rows, Window.partitionBy("range").orderBy("follower", F.desc("id"))
 
 
-def fingerprint_edits(docs: DataFrame, ranges: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def fingerprint_edits(docs: DataFrame, least_ranges: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint each text, and the text with its second half taken from the next document.
 
     The next document is that with the next smaller identifier; the smallest is
@@ -114,6 +134,8 @@ def fingerprint_edits(docs: DataFrame, ranges: int = 200, id_col: str = "doc_id"
     the edited and of the next text). A null text counts as empty. Repeated rows
     follow each other; rows without identifier come last. Other columns are not read.
     """
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    ranges = max(least_ranges, min(MOST_RANGES, size // RANGE_BYTES))
     own = F.col(id_col).cast("long")
     rows, order = with_next(docs.select(own.alias("doc_id"), F.coalesce(own, F.lit(-1 << 63)).alias("id"),
                                         F.coalesce(F.col(text_col), F.lit("")).alias("text")), ranges)
@@ -121,9 +143,9 @@ def fingerprint_edits(docs: DataFrame, ranges: int = 200, id_col: str = "doc_id"
     half = F.floor(F.col("n_chars") / 2).cast("int")
     rows = rows.withColumn("edited", F.concat(
         F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next", F.lit(1), half))).drop("next")
-    rows = with_fingerprint(rows, "text", "own_slots").drop("text")
+    rows = rows.withColumn("own_slots", fingerprint(F.col("text"))).drop("text")
     rows = rows.withColumn("next_slots", F.lead("own_slots").over(order)).where(~F.col("follower"))
-    rows = with_fingerprint(rows, "edited", "edited_slots")
+    rows = rows.withColumn("edited_slots", fingerprint(F.col("edited")))
     return rows.select("doc_id", "n_chars", "edited", as_text("own_slots").alias("fingerprint"),
                        as_text("edited_slots").alias("edited_fingerprint"),
                        likeness("own_slots", "edited_slots").alias("near_edited"),

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -144,7 +145,7 @@ def test_lines_stay_in_documents_that_share_an_identifier(spark):
 
 
 def test_fingerprints_of_edits(docs, nothing):
-    found = order_minhash.fingerprint_edits(docs, ranges=3).collect()
+    found = order_minhash.fingerprint_edits(docs, least_ranges=3).collect()
     texts = sorted(((r["doc_id"], r["text"] or "") for r in docs.collect()), reverse=True)
     edited = {i: text[:len(text) - len(text) // 2] + following[:len(text) // 2]
               for (i, text), (_, following) in zip(texts, [*texts[1:], texts[0]])}
@@ -162,8 +163,8 @@ def test_fingerprints_tell_swapped_halves(spark):
         words = [f"w{i}x{j}" for j in range(20)]
         rows.append((" ".join(words), " ".join(words[10:] + words[:10])))
     texts = spark.createDataFrame(rows, "one string, other string")
-    prints = order_minhash.with_fingerprint(order_minhash.with_fingerprint(texts, "one", "a"), "other", "b")
-    near = [r[0] for r in prints.select(order_minhash.likeness("a", "b")).collect()]
+    prints = texts.select(*[order_minhash.fingerprint(F.col(c)).alias(c) for c in texts.columns])
+    near = [r[0] for r in prints.select(order_minhash.likeness("one", "other")).collect()]
     assert 0.3 < sum(near) / len(near) < 0.5
 
 
@@ -174,6 +175,40 @@ def test_languages(spark, docs, nothing):
     tests = spark.createDataFrame([("the thing",), ("der garten",), ("12 !",), (None,)], "text string")
     assert [r[0]["lang_pred"] for r in tests.select(learned("text")).collect()] == ["en", "de", "und", "und"]
     assert docs.select(language_id.language_identifier(nothing)("text")).count() == len(TEXTS) + 1
+def plain_fingerprint(words):
+    """Order MinHash with lists: for each slot all k-mers are put in the slot's order."""
+    def hashed(*values):
+        seed = 42
+        for value in values:
+            size = {np.int32: 4, int: 8}.get(type(value))
+            seed = xxhash.xxh64_intdigest(int(value).to_bytes(size, "little", signed=True) if size else value.encode(), seed)
+        return (seed - (1 << 64) if seed >> 63 else seed) >> 28
+
+    pairs = [hashed(*words[i:i + 2]) for i in range(max(1, len(words) - 1))]
+    kmers = [hashed(pair, np.int32(pairs[:i].count(pair))) for i, pair in enumerate(pairs)]
+    out = []
+    for slot in range(64):
+        ring, begin = np.int32(slot // 16), slot % 16 << 60
+        order = sorted(((((h := hashed(kmer, ring)) << 28) + at + (1 << 63) - begin) % (1 << 64), at, h)
+                       for at, kmer in enumerate(kmers))
+        one, two = sorted(chosen[1:] for chosen in (order * 2)[:2])
+        seed = 42
+        for _, value in (one, two):
+            seed = xxhash.xxh64_intdigest(value.to_bytes(8, "little", signed=True), seed)
+        out.append(slot << 32 | seed >> 32)
+    return out
+
+
+def test_fingerprints_equal_a_plain_version(spark):
+    # invented texts: repeats, one word, none, and one without spaces with an edited form of it
+    texts = ["a b a b a b c", "a b c", "x", "", " ".join(f"w{i % 70}" for i in range(200)), "天地玄黄宇宙洪荒日月盈昃", "天地玄黄宇宙洪荒日月盈仄"]
+    found = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "text string").select(
+        order_minhash.fingerprint(F.col("text"))).collect()]
+    assert found[:5] == [plain_fingerprint(text.split(" ")) for text in texts[:5]]
+    assert found[5:] == [plain_fingerprint([*text, ""]) for text in texts[5:]]
+    assert len({*found[5]} & {*found[6]}) > 32
+
+
 
 
 def test_documents_in_unknown_scripts_go(spark):
