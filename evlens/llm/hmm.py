@@ -160,6 +160,14 @@ def _train(model: HiddenMarkovModel, sequences: DataFrame, overall: np.ndarray)
     return HiddenMarkovModel.from_counts(totals[0], totals[1:1 + STATES], totals[1 + STATES:], overall)
 
 
+def _seeds(training: DataFrame) -> list[bytes]:
+    """About ``SEED_TEXTS`` different texts drawn by a hash of their content, the same however the table is stored."""
+    draw = F.xxhash64("symbols")
+    share = min(1.0, SEED_TEXTS / max(1, training.agg(F.approx_count_distinct(draw)).first()[0]))
+    drawn = training.where(F.pmod(draw, F.lit(1 << 32)) < int(share * (1 << 32))).select("symbols").distinct()
+    return sorted(r["symbols"] for r in drawn.collect())
+
+
 def score_documents(docs: DataFrame, learn: Column, rounds: int = 3, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Score all texts by a model trained on the rows for which ``learn`` holds.
@@ -199,7 +207,7 @@ def score_documents(docs: DataFrame, learn: Column, rounds: int = 3, id_col: str
     overall = np.append(counts + 1, rare_total)
     overall /= overall.sum()
     training = encoded.where("learned")
-    seeds = [r["symbols"] for r in training.orderBy(F.xxhash64("row")).limit(SEED_TEXTS).select("symbols").collect()]
+    seeds = _seeds(training)
     model = _first_model(seeds, overall) if seeds else HiddenMarkovModel.from_counts(
         np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((len(overall), STATES)), overall)
     for _ in range(rounds if seeds else 0):

@@ -253,3 +253,12 @@ def test_scores(docs, nothing):
     found = hmm.score_documents(docs, F.col("doc_id") % 2 == 0).collect()
     assert len(found) == len(TEXTS) + 1 and all(r["score"] < 0 and r["base_score"] < 0 for r in found)
     assert hmm.score_documents(nothing, F.lit(True)).count() == 0
+
+
+def test_scores_do_not_depend_on_partitions(spark):
+    # invented texts, two thirds of them copies of one
+    rows = [(i, "one hot text" if i % 3 else f"word{i % 7} then word{i % 11} and word{i}") for i in range(1500)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    one, five = ({r["doc_id"]: r["score"] for r in hmm.score_documents(texts.repartition(n), F.col("doc_id") % 7 != 2).collect()}
+                 for n in (1, 5))
+    assert one.keys() == five.keys() and all(abs(one[i] - five[i]) < 1e-6 for i in one)
