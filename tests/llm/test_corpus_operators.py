@@ -111,10 +111,17 @@ def test_shards_are_even_and_gapless(spark, docs, nothing):
 def test_repeated_lines_go(docs, nothing):
     found = {r["row"]["doc_id"]: (r["row"]["text"], r["dropped"]) for r in line_dedup.dedupe_lines(docs).collect()}
     assert found[10] == (LINE, 0) and found[11] == ("short line", 1) and found[12] == ("", 2)
-    assert found[0] == (None, 0) and found[3] == (TEXTS[3], 0)
+    assert found[0] == (None, 0) and found[2] == (TEXTS[2], 0) and found[5] == ("", 1)
     assert line_dedup.dedupe_lines(nothing).count() == 0
 
 
+def test_short_lines_go(spark):
+    # invented lines: one word, one without spaces, one that differs in a letter of it, and blank ones
+    rows = [(1, "Contents\n\n天地玄黄宇宙洪荒日月盈昃辰宿列张"), (2, " contents\n\nother"), (3, "天地玄黄宇宙洪荒日月盈仄辰宿列张\r\nlast\n\n")]
+    left = line_dedup.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("row.*")
+    assert sorted(map(tuple, left.collect())) == [rows[0], (2, "\nother"), (3, "last\n\n")]
+
+
 def test_lines_with_changed_words_go(spark):
     draw = np.random.default_rng(8)
     texts = []
@@ -168,13 +175,6 @@ def test_fingerprints_tell_swapped_halves(spark):
     assert 0.3 < sum(near) / len(near) < 0.5
 
 
-def test_languages(spark, docs, nothing):
-    samples = {"en": "the house and the garden with this thing", "de": "das haus und der garten mit diesem ding"}
-    learned = language_id.language_identifier(spark.createDataFrame([(t, lang) for lang, t in samples.items()],
-                                                                    "text string, lang string"))
-    tests = spark.createDataFrame([("the thing",), ("der garten",), ("12 !",), (None,)], "text string")
-    assert [r[0]["lang_pred"] for r in tests.select(learned("text")).collect()] == ["en", "de", "und", "und"]
-    assert docs.select(language_id.language_identifier(nothing)("text")).count() == len(TEXTS) + 1
 def plain_fingerprint(words):
     """Order MinHash with lists: for each slot all k-mers are put in the slot's order."""
     def hashed(*values):
@@ -209,6 +209,13 @@ def test_fingerprints_equal_a_plain_version(spark):
     assert len({*found[5]} & {*found[6]}) > 32
 
 
+def test_languages(spark, docs, nothing):
+    samples = {"en": "the house and the garden with this thing", "de": "das haus und der garten mit diesem ding"}
+    learned = language_id.language_identifier(spark.createDataFrame([(t, lang) for lang, t in samples.items()],
+                                                                    "text string, lang string"))
+    tests = spark.createDataFrame([("the thing",), ("der garten",), ("12 !",), (None,)], "text string")
+    assert [r[0]["lang_pred"] for r in tests.select(learned("text")).collect()] == ["en", "de", "und", "und"]
+    assert docs.select(language_id.language_identifier(nothing)("text")).count() == len(TEXTS) + 1
 
 
 def test_documents_in_unknown_scripts_go(spark):
