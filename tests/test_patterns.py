@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from evlens.operators import certainty, segments
 from evlens.operators.cohorts import entry_cohorts
@@ -74,6 +75,22 @@ def test_clear_leaders_are_certain_and_equal_ones_are_not(spark):
     assert {(r["vehicle_category"], r["state"]): tuple(r)[2:] for r in again} == found
 
 
+def test_only_states_that_can_lead_are_drawn(spark):
+    rates = {f"S{i:03}": 5000 - 20 * i for i in range(200)}
+    rows = [(day, TWO, state, rate + 900 * (-1) ** i, 10_000) for state, rate in rates.items() for i, day in enumerate(months(12))]
+    fact = spark.createDataFrame(rows, FACT)
+    states = fact.selectExpr("vehicle_category", "state", "electric_vehicles_sold AS ev", "total_vehicles_sold AS total").groupBy(
+        *certainty.WITHIN).agg(F.sum("ev").alias("ev"), F.sum("total").alias("total"), F.max(F.col("ev") / F.col("total")).alias("best"))
+    drawn = {r["state"] for r in certainty.possible_leaders(fact, states, 5, 200).select("state").distinct().collect()}
+    led = {}
+    for r in certainty.drawn_rates(fact, 200).collect():
+        led.setdefault(r["draw"], []).append((-(-1 if r["rate"] is None else r["rate"]), r["state"]))
+    leaders = [state for found in led.values() for _, state in sorted(found)[:5]]
+    assert set(leaders) <= drawn and len(drawn) < 150
+    found = {r["state"]: r["top_percent"] for r in certainty.rank_certainty(fact, draws=200).collect()}
+    assert found == {state: 100 * leaders.count(state) / 200 for state in rates}
+
+
 def test_certainty_equals_drawing_weights(spark, data_root):
     fact = analysis.state_fact(spark, f"{data_root}/sf0.01").where(f"fiscal_year = 2024 AND vehicle_category = '{TWO}'")
     found = {r["state"]: r["top_percent"] for r in certainty.rank_certainty(fact).collect()}
@@ -87,7 +104,6 @@ def test_certainty_equals_drawing_weights(spark, data_root):
 
 
 def test_poisson_weights(spark):
-    from pyspark.sql import functions as F
     drawn = spark.range(200_000).select(certainty.poisson(F.xxhash64("id")).alias("n"))
     mean, variance, none = drawn.selectExpr("avg(n)", "var_pop(n)", "avg(int(n = 0))").first()
     assert mean == pytest.approx(1, abs=0.01) and variance == pytest.approx(1, abs=0.02)
