@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evlens.llm.components import linked_groups
+from evlens.llm.components import linked_groups, within_bits
 from evlens.llm.staging import kept, map_columns
 
 #: Generator polynomial of the binary Golay code of length 23.
@@ -123,7 +123,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, id_col: str = "doc_id", tex
 
         return run
 
-    groups = linked_groups(map_columns(firsts.select("node"), keys, "bucket long, node long"), bits_apart=4)
+    groups = linked_groups([map_columns(firsts.select("node"), keys, "bucket long, node long")], within_bits(4))
     named = firsts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     of_print = named.join(names, "component").select("node", "component_id")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,6 +17,7 @@ import corpus_pipeline
 from evlens.llm import (exact_dedup, hmm, language_id, line_dedup, order_minhash, packing, sharding, simhash_dedup,
                         toxicity)
 from evlens.llm.bpe import ByteBPE, tokenizer_text
+from evlens.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, row string, key long"
 LINE = "the quick brown fox jumps over the lazy dog while many cats sit on the old garden wall and sleep"
@@ -142,6 +145,29 @@ def test_lines_at_the_limit_go(spark):
     assert sorted(r["dropped"] for r in line_dedup.dedupe_lines(rows).collect()) == [0, 1]
 
 
+def test_lines_without_a_near_copy_are_stored_once(spark):
+    draw = random.Random(5)  # invented words
+    texts = [" ".join(f"{draw.getrandbits(40):x}" for _ in range(80)) for _ in range(3000)]
+    stored = Path(checkpoint_root(spark).removeprefix("file:"))
+
+    def size() -> int:
+        return sum(path.stat().st_size for path in stored.rglob("*.parquet"))
+
+    rows, before = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size()
+    line_dedup.dedupe_lines(rows)
+    assert size() - before < 1.6 * sum(map(len, texts))
+
+
+def test_long_lines_with_moved_places_go(spark):
+    draw = random.Random(6)  # invented words
+    words = [f"{draw.getrandbits(24):x}" for _ in range(600)]
+    longer = ["added"] * 40 + words
+    rows = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(longer)), (3, " ".join(words[:400]))],
+                                 "doc_id long, text string")
+    found = {r["row"]["doc_id"]: r["dropped"] for r in line_dedup.dedupe_lines(rows).collect()}
+    assert found == {1: 0, 2: 1, 3: 0}
+
+
 def test_lines_stay_in_documents_that_share_an_identifier(spark):
     other = "nothing in this sentence was ever said anywhere else before today"
     for shared in (None, 7):
