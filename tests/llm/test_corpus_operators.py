@@ -158,6 +158,17 @@ def test_lines_without_a_near_copy_are_stored_once(spark):
     assert size() - before < 1.6 * sum(map(len, texts))
 
 
+def test_distance_by_pieces_is_never_below_the_whole(spark):
+    draw = random.Random(7)  # invented letters
+    texts = ["".join(draw.choices("abc", k=draw.randrange(1, 400))) for _ in range(60)]
+    rows = spark.createDataFrame(list(zip(texts, texts[1:])), "a string, b string")
+    pieces = line_dedup._piecewise(F.col("a"), F.col("b"), 50)
+    assert rows.where(pieces < F.levenshtein("a", "b")).count() == 0
+    assert rows.where(line_dedup._piecewise(F.col("a"), F.col("a"), 50) > 0).count() == 0
+    endless = spark.range(1).select(F.repeat(F.lit("ab"), 300_000).alias("a"))
+    assert endless.select(line_dedup._piecewise(F.col("a"), F.col("a"), 128)).first()[0] == 0
+
+
 def test_long_lines_with_moved_places_go(spark):
     draw = random.Random(6)  # invented words
     words = [f"{draw.getrandbits(24):x}" for _ in range(600)]
