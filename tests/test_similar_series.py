@@ -90,6 +90,26 @@ def test_few_states_have_few_peers(spark):
         assert peers.peer_states(paths).count() == count * (count - 1)
 
 
+def test_states_meet_only_those_that_can_be_peers(spark, monkeypatch):
+    draw = np.random.default_rng(9)  # invented rates, many of them equal
+    levels = np.repeat([1.0, 5.0, 20.0, 60.0], 60)
+    rates = levels[:, None] + np.cumsum(draw.random((240, 40)), 1) * 0.05
+    rates[:50] = 0
+    met, aligned_pairs = spark.sparkContext.accumulator(0), peers.warped_distances
+
+    def counted(one, other):
+        met.add(len(one))
+        return aligned_pairs(one, other)
+
+    monkeypatch.setattr(peers, "STATES_AT_ONCE", 20)
+    monkeypatch.setattr(peers, "warped_distances", counted)
+    paths = spark.createDataFrame([(f"S{i:03}", row.tolist()) for i, row in enumerate(rates)], "state string, path array<double>")
+    found = {(r["state"], r["rank"]): r["peer"] for r in peers.peer_states(paths).collect()}
+    assert len(found) == 3 * 240 and met.value < 240 * 239 / 4
+    assert [found["S001", rank] for rank in (1, 2, 3)] == ["S000", "S002", "S003"]
+    assert [found["S049", rank] for rank in (1, 2, 3)] == ["S000", "S001", "S002"]
+
+
 # ------------------------------------------------------------------- names
 
 def edit_distance(one: str, other: str) -> int:
