@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from evlens.llm import (exact_dedup, hmm, language_id, line_dedup, order_minhash, packing, sharding, simhash_dedup,
+from evlens.llm import (components, exact_dedup, hmm, language_id, line_dedup, order_minhash, packing, sharding, simhash_dedup,
                         toxicity)
 from evlens.llm.bpe import ByteBPE, tokenizer_text
 from evlens.session import checkpoint_root
@@ -145,6 +145,22 @@ def test_lines_at_the_limit_go(spark):
     assert sorted(r["dropped"] for r in line_dedup.dedupe_lines(rows).collect()) == [0, 1]
 
 
+def test_lines_of_other_lengths_are_no_candidates(spark, monkeypatch):
+    draw = random.Random(9)  # invented words
+    passage = " ".join(f"{draw.getrandbits(24):x}" for _ in range(40))
+    texts = [passage + "".join(f" {draw.getrandbits(24):x}" for _ in range(16 * i)) for i in range(3)]
+    stored, keep = {}, components.kept
+
+    def counted(df, name):
+        stored[name] = keep(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(components, "kept", counted)
+    found = line_dedup.dedupe_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["dropped"] for r in found.collect()] == [0, 0, 0]
+    assert stored["first_candidates"].count() + stored["more_candidates"].count() == 0
+
+
 def test_lines_without_a_near_copy_are_stored_once(spark):
     draw = random.Random(5)  # invented words
     texts = [" ".join(f"{draw.getrandbits(40):x}" for _ in range(80)) for _ in range(3000)]
