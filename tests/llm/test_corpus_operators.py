@@ -17,6 +17,7 @@ import corpus_pipeline
 from evlens.llm import (components, exact_dedup, hmm, language_id, line_dedup, order_minhash, packing, sharding, simhash_dedup,
                         toxicity)
 from evlens.llm.bpe import ByteBPE, tokenizer_text
+from evlens.llm.staging import kept
 from evlens.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, row string, key long"
@@ -185,6 +186,21 @@ def test_distance_by_pieces_is_never_below_the_whole(spark):
     assert endless.select(line_dedup._piecewise(F.col("a"), F.col("a"), 128)).first()[0] == 0
 
 
+def test_distance_by_pieces_gives_up_early(spark):
+    # invented lines: in the first the pieces at the start differ, in the second a few letters throughout
+    rows = spark.createDataFrame([("x" * 100 + "a" * 900, "y" * 100 + "a" * 900), ("abcdefghij" * 100, "abcdefghiz" * 100)], "a string, b string")
+    whole, early = (line_dedup._piecewise(F.col("a"), F.col("b"), 50, most) for most in (None, F.lit(150)))
+    assert [tuple(r) for r in rows.select(whole, early).collect()] == [(100, 151), (100, 100)]
+
+
+def test_stored_texts_are_small(spark):
+    draw = random.Random(4)  # invented words
+    words = [f"{draw.getrandbits(24):x}" for _ in range(2000)]
+    rows = spark.createDataFrame([(" ".join(draw.choices(words, k=20_000)),) for _ in range(8)], "text string").coalesce(1)
+    size = sum(Path(path.removeprefix("file:")).stat().st_size for path in kept(rows, "texts").inputFiles())
+    assert size < 0.4 * 8 * 20_000 * 7
+
+
 def test_long_lines_with_moved_places_go(spark):
     draw = random.Random(6)  # invented words
     words = [f"{draw.getrandbits(24):x}" for _ in range(600)]
