@@ -162,6 +162,28 @@ def test_lines_of_other_lengths_are_no_candidates(spark, monkeypatch):
     assert stored["first_candidates"].count() + stored["more_candidates"].count() == 0
 
 
+def most_rows(plan, node: str, metric: str) -> int:
+    """The most rows that one ``node`` of an executed plan counts in ``metric``."""
+    kind = plan.getClass().getSimpleName()
+    below = [plan.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [plan.plan()] if "QueryStage" in kind else [plan.children().apply(i) for i in range(plan.children().size())]
+    return max([plan.metrics().apply(metric).value() if node in kind else 0, *[most_rows(x, node, metric) for x in below]])
+
+
+def test_pairs_that_share_many_buckets_are_joined_once(spark, monkeypatch):
+    keep, made = components.kept, []
+
+    def counted(df, name):
+        if name == "more_candidates":
+            df.collect()
+            made.append(most_rows(df._jdf.queryExecution().executedPlan(), "Join", "numOutputRows"))
+        return keep(df, name)
+
+    monkeypatch.setattr(components, "kept", counted)
+    buckets = spark.createDataFrame([(i, node) for i in range(20) for node in (1, 100, 101)], "bucket long, node long")
+    found = components.linked_groups([buckets], lambda one, other: F.abs(one - other) < 2)
+    assert sorted(map(tuple, found.collect())) == [(100, 100), (101, 100)] and made == [1]
+
+
 def test_lines_without_a_near_copy_are_stored_once(spark):
     draw = random.Random(5)  # invented words
     texts = [" ".join(f"{draw.getrandbits(40):x}" for _ in range(80)) for _ in range(3000)]
