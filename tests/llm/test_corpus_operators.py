@@ -184,6 +184,20 @@ def test_pairs_that_share_many_buckets_are_joined_once(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == [(100, 100), (101, 100)] and made == [1]
 
 
+def test_only_asked_lines_are_shuffled(spark):
+    lines = spark.range(20_000).select(F.xxhash64("id").alias("key"), F.col("id").cast("string").alias("line"))
+    asked = lines.where("line % 100 = 0").select("key").localCheckpoint()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if many lines were asked for
+    try:
+        found = line_dedup._only_keys(lines, asked)
+        assert sorted(int(r["line"]) for r in found.collect()) == [*range(0, 20_000, 100)]
+        assert 200 <= most_rows(found._jdf.queryExecution().executedPlan(), "ShuffleExchange", "shuffleRecordsWritten") < 5_000
+        assert line_dedup._only_keys(lines, asked.where("false")).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_lines_without_a_near_copy_are_stored_once(spark):
     draw = random.Random(5)  # invented words
     texts = [" ".join(f"{draw.getrandbits(40):x}" for _ in range(80)) for _ in range(3000)]
