Compute entry cohorts in one pass over the reports (maker_entry_cohorts)

Symptom: the query shuffled about 13 times as much as it read, and its cost was mostly repeated work.
Evidence: cohorts, their entrants and the category totals were joined to each other, and each of the three scanned, de-duplicated and summed all reports again.
Fix: each maker's yearly sums are made once and grouped by category, entry year and year; entrants, empty years and category totals come from those few rows, without joins.
Effect: at 1 GB of input CPU 1129 -> 412 s, shuffle 7.80 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.41 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4992 -> 1622 s, shuffle 49.70 -> 16.75 GB, spill 0.00 -> 0.00 GB, read 7.43 -> 2.48 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1035 -> 438 s, shuffle 6.99 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.41 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -15,18 +15,26 @@ def entry_cohorts(df: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per category and entry year, for that and each later year: makers still selling, units and share.
 
     A maker enters with its first year of sales above 0. Those of the calendar's first year are
-    left out, since they may have started before it.
+    left out, since they may have started before it. All measures come from one pass over the
+    makers' yearly sums: after that there is one row per category, entry year and year, and
+    categories are totalled over these rows.
     """
-    yearly = df.groupBy("vehicle_category", "maker", "fiscal_year").agg(F.sum(EV).alias(EV))
-    totals = yearly.groupBy("vehicle_category", "fiscal_year").agg(F.sum(EV).alias("category_total"))
-    entry = F.min("fiscal_year").over(Window.partitionBy("vehicle_category", "maker"))
+    year, entered, sells = F.col("fiscal_year"), F.col("entry_year"), F.col(EV) > 0
     first, last = (calendar.agg(f("fiscal_year")).scalar() for f in (F.min, F.max))
-    cohorts = (yearly.where(F.col(EV) > 0).withColumn("entry_year", entry).where(F.col("entry_year") > first)
-               .groupBy(*COHORT, "fiscal_year").agg(F.count(F.lit(1)).alias("active_makers"), F.sum(EV).alias(EV)))
-    # all makers of a cohort sell in its entry year
-    years = cohorts.where("fiscal_year = entry_year").select(
-        *COHORT, F.col("active_makers").alias("entrants"), F.explode(F.sequence("entry_year", last)).alias("fiscal_year"))
+    entry = F.min(F.when(sells, year)).over(Window.partitionBy("vehicle_category", "maker"))
+    sums = (df.groupBy("vehicle_category", "maker", "fiscal_year").agg(F.sum(EV).alias(EV))
+            .withColumn("entry_year", entry).groupBy(*COHORT, "fiscal_year")
+            .agg(F.count_if(sells).alias("active_makers"), F.sum(F.when(sells, F.col(EV))).alias(EV),
+                 F.sum(EV).alias("all_units")))
+    # all makers of a cohort sell in its entry year, and that row also stands for years without sales
+    shown = F.when(year == entered, F.sequence(entered, last)).otherwise(F.array(year))
+    own = F.col("shown_year") == year
+    years = (sums.withColumn("shown_year", F.explode(shown)).groupBy(*COHORT, "shown_year")
+             .agg(F.max(F.when(year == entered, F.col("active_makers"))).alias("entrants"),
+                  *[F.sum(F.when(own, F.col(c))).alias(c) for c in ("active_makers", EV, "all_units")])
+             .withColumnRenamed("shown_year", "fiscal_year"))
+    total = F.sum("all_units").over(Window.partitionBy("vehicle_category", "fiscal_year"))
     units = F.coalesce(EV, F.lit(0))
-    return (years.join(cohorts, [*COHORT, "fiscal_year"], "left").join(totals, ["vehicle_category", "fiscal_year"], "left")
+    return (years.withColumn("category_total", total).where((entered > first) & (year >= entered))
             .select(*COHORT, "fiscal_year", "entrants", F.coalesce("active_makers", F.lit(0)).alias("active_makers"),
                     units.alias(EV), rounded_ratio(units, F.col("category_total")).alias("share_percent")))

@@ -13,6 +13,7 @@ from evlens.operators.cohorts import entry_cohorts
 from evlens.operators.turning_points import best_runs, turning_points
 from evlens.plans import analysis
 from evlens.sources.calendar import fiscal_calendar
+from tests.conftest import write_tables
 
 TWO = "2-Wheelers"
 FACT = "date date, vehicle_category string, state string, electric_vehicles_sold long, total_vehicles_sold long"
@@ -154,3 +155,19 @@ def test_cohorts_by_hand(spark):
     found = entry_cohorts(fact, fiscal_calendar(spark, "2021-04-01", "2025-03-01"))
     assert sorted(tuple(r)[1:] for r in found.collect()) == [
         (2023, 2023, 2, 2, 40, 100.0), (2023, 2024, 2, 1, 20, 25.0), (2023, 2025, 2, 0, 0, None)]
+
+
+def test_cohorts_of_odd_reports(spark, tmp_path):
+    """Copies count once, names that are missing are one maker, and reports without a category are left out.
+
+    All reports are made up for the test.
+    """
+    at, y22, y23, y24 = dt.datetime(2024, 6, 1), *(dt.date(y, 4, 1) for y in (2021, 2022, 2023))
+    reports = [(y22, TWO, "A", 5), (y23, TWO, None, 4), (y23, TWO, None, 2), (y23, TWO, "b ", 0), (y24, TWO, "B", 3),
+               (y24, TWO, "A", 3), (y23, None, "C", 9), (y24, TWO, "C", None), (None, TWO, "C", 1), (y23, "", "A", 1)]
+    root = write_tables(spark, str(tmp_path), {
+        "dim_month": [tuple(r) for r in fiscal_calendar(spark, "2021-04-01", "2024-03-01").collect()],
+        "maker_sales": [(i, *r, at) for i, r in enumerate(reports)] * 2})
+    assert sorted(map(tuple, analysis.maker_entry_cohorts(spark, root).collect())) == [
+        ("", 2023, 2023, 1, 1, 1, 100.0), ("", 2023, 2024, 1, 0, 0, None),
+        (TWO, 2023, 2023, 1, 1, 6, 100.0), (TWO, 2023, 2024, 1, 0, 0, 0.0), (TWO, 2024, 2024, 1, 1, 3, 50.0)]

@@ -41,7 +41,8 @@ def test_no_python_and_no_cartesian_product(spark, root, name):
 
 @pytest.mark.parametrize("name,table", [("penetration_decline", "state_sales"),
                                         ("state_sales_projection_frame", "state_sales"),
-                                        ("maker_cagr", "maker_sales")])
+                                        ("maker_cagr", "maker_sales"),
+                                        ("maker_entry_cohorts", "maker_sales")])
 def test_one_fact_scan(spark, root, name, table):
     plan = plan_of(getattr(analysis, name)(spark, root))
     assert len(re.findall(rf"FileScan parquet [^\n]*{table}\.parquet", plan)) == 1
