@@ -14,18 +14,19 @@ CHOICES = ["fiscal_year", "quarter", "vehicle_category", "state"]
 def dashboard_cube(fact: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per period, category and state, each of which can also be all of them (NULL).
 
-    ``fact`` has monthly state figures with fiscal year and quarter. Sums per quarter,
-    category and state are made first, so the work after that doesn't grow with the months
-    and reports. Rows of single states are added up to rows of all states: a state
+    ``fact`` has monthly state figures with fiscal year and quarter. They are first brought together
+    by state, which has at most one row per month and category, so that each sum of a state is
+    complete before it is shuffled. Rows of single states are added up to rows of all states: a state
     occurs once among the rows that are added, so counting them counts the states, and no
     distinct count is needed. Rows without a category or state count towards totals only.
     """
-    cells = (fact.groupBy(*CHOICES)
-             .agg(F.sum("electric_vehicles_sold").alias("ev_sales"), F.sum("total_vehicles_sold").alias("total_sales"))
-             .join(prices.select("vehicle_category", "unit_price"), "vehicle_category", "left")
-             .withColumn("revenue", F.col("ev_sales") * F.col("unit_price")))
+    figures = (fact.repartition("state")
+               .select(*CHOICES, F.col("electric_vehicles_sold").alias("ev_sales"),
+                       F.col("total_vehicles_sold").alias("total_sales"))
+               .join(prices.select("vehicle_category", "unit_price"), "vehicle_category", "left")
+               .withColumn("revenue", F.col("ev_sales") * F.col("unit_price")))
     sums = [F.sum(c).alias(c) for c in ("ev_sales", "total_sales", "revenue")]
-    by_state = cells.groupingSets(
+    by_state = figures.groupingSets(
         [[*period, *category, "state"] for period in PERIODS for category in ([], ["vehicle_category"])], *CHOICES,
     ).agg(*sums, F.grouping_id().alias("level")).where(_named("vehicle_category"))
 

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from evlens.operators import gaps, penetration
+from evlens.operators.dashboard import dashboard_cube
 from evlens.plans import analysis, loads
 from evlens.plans.inputs import STORED_SETTING
 from evlens.sources.calendar import fiscal_calendar
@@ -60,6 +61,40 @@ def test_cube_by_hand(spark, root):
     assert {tuple(r)[:4]: tuple(r)[4:] for r in again.collect()} == found and again.count() == len(found)
 
 
+def test_cube_without_labels(spark):
+    """Figures without a state or category count towards totals, where they are one more state.
+
+    All figures are made up for the test.
+    """
+    fact = spark.createDataFrame(
+        [(2023, "Q1", TWO, "A", 1, 10), (2023, "Q1", TWO, "A", 2, 10), (2023, "Q1", None, "A", 4, 10),
+         (2023, "Q2", TWO, None, 8, 10), (2024, "Q1", "", "", 0, 0)],
+        "fiscal_year int, quarter string, vehicle_category string, state string, "
+        "electric_vehicles_sold long, total_vehicles_sold long")
+    prices = spark.createDataFrame([(TWO, 10)], "vehicle_category string, unit_price long")
+    cube = dashboard_cube(fact, prices)
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in cube.collect()}
+    assert len(found) == cube.count() == 12 + 13
+    assert found[None, None, None, None] == (15, 40, 3, 37.5, 110)
+    assert found[None, None, TWO, None] == (11, 30, 2, 36.67, 110)
+    assert found[2023, "Q1", None, "A"] == (7, 30, 1, 23.33, 30)
+    assert found[2023, "Q1", TWO, "A"] == (3, 20, 1, 15.0, 30)
+    assert found[2023, "Q2", TWO, None] == (8, 10, 1, 80.0, 80)
+    assert found[2024, "Q1", "", ""] == (0, 0, 1, None, None)
+
+
+def test_sums_of_a_state_are_complete_before_they_are_shuffled(spark):
+    """However the figures lie in files, only one row per row of the result is shuffled for the sums."""
+    fact = spark.range(0, 720, numPartitions=12).selectExpr(
+        "cast(2020 + id % 3 as int) fiscal_year", "concat('Q', id % 4 + 1) quarter", "'Cars' vehicle_category",
+        "concat('S', id % 5) state", "id electric_vehicles_sold", "2 * id total_vehicles_sold")
+    cube = dashboard_cube(fact, spark.createDataFrame([("Cars", 10)], "vehicle_category string, unit_price long"))
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    by_state = [line for line in plan.splitlines() if "Exchange hashpartitioning(state" in line]
+    assert by_state and all("REPARTITION_BY_COL" in line for line in by_state)
+    assert cube.where("state IS NOT NULL").count() == 5 * 2 * (1 + 3 + 12)
+
+
 def test_parts_of_the_cube_add_up(spark, data_root):
     cube = [r.asDict() for r in loads.publish_dashboard_cube(spark, f"{data_root}/sf0.001").collect()]
     choices = ["fiscal_year", "quarter", "vehicle_category", "state"]
