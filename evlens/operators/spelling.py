@@ -19,13 +19,15 @@ def shortened(name: Column) -> Column:
 
 
 def spelling_keys(name: Column | str) -> Column:
-    """Hashes of the name with up to ``MOST_EDITS`` characters left out.
+    """Hashes of the name's characters, sorted, with up to ``MOST_EDITS`` of them left out.
 
     Two names within that many edits of each other have one of them in common: leaving out the
-    characters that differ makes them equal.
+    characters that differ makes them equal. In a sorted name it doesn't matter which of several equal
+    characters is left out, so it has far fewer keys. Names with the same characters in another
+    order share keys too; whoever compares names has to count the edits.
     """
     name = F.col(name) if isinstance(name, str) else name
-    texts = level = F.array(name)
+    texts = level = F.array(F.array_join(F.sort_array(F.split(name, "")), ""))
     for _ in range(MOST_EDITS):
         level = F.array_distinct(F.flatten(F.transform(level, shortened)))
         texts = F.concat(texts, level)

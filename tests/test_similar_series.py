@@ -10,7 +10,7 @@ import pytest
 
 from evlens.operators import peers
 from evlens.operators.seasonal_adjustment import adjust_for_season, seasonal_split
-from evlens.operators.spelling import misspelt_groups
+from evlens.operators.spelling import misspelt_groups, spelling_keys
 from evlens.plans import analysis
 
 FACT = "date date, vehicle_category string, state string, electric_vehicles_sold long"
@@ -142,3 +142,24 @@ def test_misspelt_names_equal_comparing_all_pairs(spark):
     found = misspelt_groups(spark.createDataFrame([(n, *v) for n, v in makers.items()],
                                                   "maker string, reports long, electric_vehicles_sold long"))
     assert sorted(map(tuple, found.collect())) == sorted(expected) and len(expected) > 50
+
+
+def test_equal_characters_give_one_spelling_key(spark):
+    """It doesn't matter which of several equal characters is left out. All names are made up for the test."""
+    names = ["BANANA", "", None, "😀É😀"]
+    found = spark.createDataFrame([(n,) for n in names], "maker string").select(
+        "maker", spelling_keys("maker").alias("keys")).collect()
+    # BANANA has one key as it is, three without a character, and five without two
+    assert {r["maker"]: len(r["keys"]) for r in found} == {"BANANA": 9, "": 1, None: 1, "😀É😀": 5}
+
+
+def test_names_in_another_order_are_not_misspelt(spark):
+    """The same characters in another order are compared, but aren't similar. Missing names stay out.
+
+    All names are made up for the test.
+    """
+    makers = [("KORPRA AUTO", 50, 1), ("PRAKOR AUTO", 2, 3), ("KROPRA AUTO", 2, 4), ("KORPRA AUTO", 10, 1),
+              (None, 900, 1), (None, 1, 1), ("", 1, 5), ("AB", 10, 6), ("😀É", 1, 7), ("É😀", 3, 8), ("X😀ÉY", 40, 9)]
+    found = misspelt_groups(spark.createDataFrame(makers, "maker string, reports long, electric_vehicles_sold long"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("", "AB", 2, 1, 5), ("KROPRA AUTO", "KORPRA AUTO", 2, 2, 4), ("😀É", "X😀ÉY", 2, 1, 7)]
